@@ -134,7 +134,8 @@ def merge_links(state: CrawlState, w: DataFrame, url_ids) -> DataFrame:
              .filter(F.col("url").isNotNull())
              .join(ids, "url")
              .select("source_url_id", F.col("id").alias("destination_url_id")))
-    kept = state.links.join(sources.select("source_url_id"), "source_url_id", "left_anti")
+    kept = (state.links.join(sources.select("source_url_id"), "source_url_id", "left_anti")
+            .select(state.links.columns))
     return kept.unionByName(added)
 
 
@@ -173,7 +174,8 @@ def merge_redirects(state: CrawlState, w: DataFrame, url_ids) -> DataFrame:
                        .otherwise(F.col("first_set.submitted_at")).alias("created_at"))
                .join(dst_ids, "target")
                .select("source_url_id", "destination_url_id", "redirect_type", "created_at"))
-    kept = state.redirects.join(affected.select("source_url_id"), "source_url_id", "left_anti")
+    kept = (state.redirects.join(affected.select("source_url_id"), "source_url_id", "left_anti")
+            .select(state.redirects.columns))
     return kept.unionByName(current)
 
 
@@ -192,5 +194,5 @@ def merge_pages(state: CrawlState, w: DataFrame, url_ids) -> DataFrame:
         "url_id", *[F.col(f"last.{f}").alias(f) for f in fields[:4]],
         F.coalesce("old_created_at", F.col("first.submitted_at")).alias("created_at"),
         F.col("last.icon").alias("icon"))
-    kept = state.pages.join(targets.select("url_id"), "url_id", "left_anti")
+    kept = state.pages.join(targets.select("url_id"), "url_id", "left_anti").select(state.pages.columns)
     return kept.unionByName(written)

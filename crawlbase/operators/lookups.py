@@ -27,7 +27,7 @@ def url_names(state: CrawlState, id_col: str, url_col: str) -> DataFrame:
 def lookup_records(state: CrawlState, keys: DataFrame) -> DataFrame:
     """The stored URL rows whose url equals one of the keys."""
     k = keys.select("url").filter(F.col("url").isNotNull()).distinct()
-    return state.urls.join(k, "url", "left_semi")
+    return state.urls.join(k, "url", "left_semi").select(state.urls.columns)
 
 
 def lookup_backlinks(state: CrawlState, keys: DataFrame) -> DataFrame:

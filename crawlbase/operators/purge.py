@@ -19,7 +19,7 @@ def cascade_delete(state: CrawlState, ids: DataFrame) -> CrawlState:
     dead = ids.select("id").filter(F.col("id").isNotNull()).distinct()
 
     def drop(df, col):
-        return df.join(dead.withColumnRenamed("id", col), col, "left_anti")
+        return df.join(dead.withColumnRenamed("id", col), col, "left_anti").select(df.columns)
 
     links = drop(drop(state.links, "source_url_id"), "destination_url_id")
     redirects = drop(drop(state.redirects, "source_url_id"), "destination_url_id")

@@ -392,3 +392,80 @@ def parse_crawl_payloads(spark: SparkSession, folder: str) -> DataFrame:
 def validate_crawl_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw JSON payload with the first problem that would abort its ingest."""
     return J.validate_crawl_payloads(C.payloads(spark, folder))
+
+
+# ---------------------------------------------------------------- streams
+
+def _drain(spark: SparkSession, folder: str, kind: str, start, keys) -> "VersionedState":
+    from crawlbase.session import new_output_dir
+    from crawlbase.streaming.ingest import VersionedState
+    store = VersionedState(spark, new_output_dir(spark, kind), lambda: C.snapshot(spark, folder), keys)
+    query = start(spark, folder, store)
+    query.awaitTermination()
+    return store
+
+
+def _record_stream(spark, folder):
+    from crawlbase.streaming.ingest import BATCH_KEYS, stream_records
+    return _drain(spark, folder, "record-stream", stream_records, BATCH_KEYS)
+
+
+def _payload_stream(spark, folder):
+    from crawlbase.streaming.ingest import PAYLOAD_KEYS, stream_payloads
+    return _drain(spark, folder, "payload-stream", stream_payloads, PAYLOAD_KEYS)
+
+
+def record_stream_ingest_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """The URL table after streaming the fetched batches into the snapshot."""
+    return C.url_table(_record_stream(spark, folder).final_state())
+
+
+def payload_stream_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """The URL table after streaming the raw JSON payloads into the snapshot."""
+    return C.url_table(_payload_stream(spark, folder).final_state())
+
+
+def payload_stream_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The link table after the payload stream, as URL strings."""
+    return C.link_table(_payload_stream(spark, folder).final_state())
+
+
+def payload_stream_redirects(spark: SparkSession, folder: str) -> DataFrame:
+    """The redirect table after the payload stream, as URL strings."""
+    return C.redirect_table(_payload_stream(spark, folder).final_state())
+
+
+def payload_stream_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The page table after the payload stream."""
+    return C.page_table(_payload_stream(spark, folder).final_state())
+
+
+def payload_stream_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads the stream refused, as quarantined on arrival."""
+    from pyspark.sql import types as T
+    store = _payload_stream(spark, folder)
+    schema = T.StructType([T.StructField("payload_id", T.LongType()),
+                           T.StructField("received_at", T.TimestampNTZType()),
+                           T.StructField("body", T.StringType()),
+                           T.StructField("reason", T.StringType()),
+                           T.StructField("bad_pos", T.LongType())])
+    return store.quarantined(schema).select("payload_id", "received_at", "body", "reason",
+                                            "bad_pos").dropDuplicates(["payload_id"])
+
+
+def crawl_state_counts_after_payload_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of the state after the payload stream."""
+    return C.state_counts(_payload_stream(spark, folder).final_state())
+
+
+def payload_stream_then_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of the state after the payload stream, keyed by URL string."""
+    state = _payload_stream(spark, folder).final_state()
+    _, published = _published(state)
+    return C.rank_table(published, published.ranks)
+
+
+def failure_stream_purge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Surviving URLs after streaming the failure reports in, purging on arrival."""
+    from crawlbase.streaming.ingest import REPORT_KEYS, stream_failures
+    return _drain(spark, folder, "failure-stream", stream_failures, REPORT_KEYS).final_state().urls

@@ -51,7 +51,7 @@ def reason(rec, links_not_array=False) -> Optional[str]:
 @dataclass
 class Model:
     urls: Dict[str, dict]
-    links: Set[Tuple[int, int]]
+    links: List[Tuple[int, int]]
     redirects: Dict[int, dict]
     pages: Dict[int, dict]
     next_id: int
@@ -64,7 +64,7 @@ class Model:
         ids += [x for l in links for x in (l["source_url_id"], l["destination_url_id"])]
         ids += [x for r in redirects for x in (r["source_url_id"], r["destination_url_id"])]
         ids += [p["url_id"] for p in pages]
-        m = cls(u, {(l["source_url_id"], l["destination_url_id"]) for l in links},
+        m = cls(u, [(l["source_url_id"], l["destination_url_id"]) for l in links],
                 {r["source_url_id"]: dict(r) for r in redirects},
                 {p["url_id"]: dict(p) for p in pages}, max(ids + [0]) + 1)
         m.by_id = {r["id"]: r["url"] for r in urls}
@@ -118,13 +118,15 @@ class Model:
             c = r.get("canonical_url")
             self.urls[r["url"]]["canonical_url_id"] = None if c is None else self.urls[c]["id"]
         fetched = {self.urls[r["url"]]["id"] for r in W}
-        self.links = {l for l in self.links if l[0] not in fetched}
+        self.links = [l for l in self.links if l[0] not in fetched]
         for r in W:
             for t in r.get("links") or []:
                 self._ensure(t, now)
+        added = set()
         for r in W:
             for t in r.get("links") or []:
-                self.links.add((self.urls[r["url"]]["id"], self.urls[t]["id"]))
+                added.add((self.urls[r["url"]]["id"], self.urls[t]["id"]))
+        self.links += sorted(added)
         done = set()
         for r in sorted(W, key=lambda r: r["batch_pos"]):
             target = r.get("canonical_url") or r["url"]
@@ -157,7 +159,7 @@ class Model:
         for i in ids:
             self.by_id.pop(i, None)
             self.pages.pop(i, None)
-        self.links = {l for l in self.links if l[0] not in ids and l[1] not in ids}
+        self.links = [l for l in self.links if l[0] not in ids and l[1] not in ids]
         self.redirects = {k: v for k, v in self.redirects.items()
                           if k not in ids and v["destination_url_id"] not in ids}
         for r in self.urls.values():
@@ -177,3 +179,49 @@ def batches_in_order(records: List[dict]):
     for r in seen.values():
         groups.setdefault(r["batch_id"], []).append(r)
     return sorted(groups.items(), key=lambda kv: (kv[1][0]["submitted_at"], kv[0]))
+
+
+def _text(v):
+    import json
+    if v is None:
+        return None
+    if isinstance(v, str):
+        return v
+    return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+
+
+FIELDS = ["url", "old_url", "title", "description", "content", "icon", "metadata",
+          "redirect_type", "canonical_url"]
+
+
+def parse_payload(body):
+    """``None`` when the body is not a JSON array, else its elements as records."""
+    import json
+    try:
+        v = json.loads(body)
+    except ValueError:
+        return None
+    if not isinstance(v, list):
+        return None
+    out = []
+    for pos, e in enumerate(v):
+        e = e if isinstance(e, dict) else {}
+        rec = {f: _text(e.get(f)) for f in FIELDS}
+        links = e.get("links")
+        rec["links_not_array"] = "links" in e and not isinstance(links, list)
+        rec["links"] = [_text(x) for x in links] if isinstance(links, list) else None
+        rec["batch_pos"] = pos
+        out.append(rec)
+    return out
+
+
+def payload_verdict(body):
+    """``(reason, bad_pos)`` of a payload; ``(None, None)`` when valid."""
+    recs = parse_payload(body)
+    if recs is None:
+        return "not_json_array", None
+    for r in recs:
+        why = reason(r, r["links_not_array"])
+        if why:
+            return why, r["batch_pos"]
+    return None, None
