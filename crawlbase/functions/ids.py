@@ -24,7 +24,11 @@ def _exclusive_offsets(counts: DataFrame, part: list, order: list, out: str) ->
 
 
 def number_new_urls(new: DataFrame, start: int, buckets: int = 64) -> DataFrame:
-    """``(url, id)`` for ``new`` rows ``(url, first_at, first_batch)``, ids from ``start``."""
+    """``(url, first_at, first_batch, id)`` for ``new`` rows, ids from ``start``.
+
+    ``(url, first_batch)`` must be unique; the same URL may be numbered again
+    for a later batch (a URL that was purged and then rediscovered).
+    """
     base = (new.select("url", "first_at", "first_batch")
             .withColumn("day", F.to_date("first_at"))
             .withColumn("bucket", F.pmod(F.xxhash64("url"), F.lit(buckets))))
@@ -42,6 +46,6 @@ def number_new_urls(new: DataFrame, start: int, buckets: int = 64) -> DataFrame:
                 .join(batches, ["day", "first_at", "first_batch"])
                 .join(bucket_off, ["first_at", "first_batch", "bucket"]))
     return numbered.select(
-        "url",
+        "url", "first_at", "first_batch",
         (F.lit(start) + F.col("day_off") + F.col("batch_off") + F.col("bucket_off")
          + F.col("rn") - 1).cast("long").alias("id"))

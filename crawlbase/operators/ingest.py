@@ -94,7 +94,7 @@ def register_urls(state: CrawlState, w: DataFrame, start: int):
     unseen = (changes.join(state.urls.select("url"), "url", "left_anti")
               .select("url", F.col("first.submitted_at").alias("first_at"),
                       F.col("first.batch_id").alias("first_batch")))
-    new = number_new_urls(unseen, start).join(
+    new = number_new_urls(unseen, start).select("url", "id").join(
         unseen.select("url", F.col("first_at").alias("created_at")), "url").checkpoint(eager=True)
     count = new.count()
     ids = state.urls.select("url", "id").unionByName(new.select("url", "id"))

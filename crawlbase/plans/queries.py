@@ -469,3 +469,23 @@ def failure_stream_purge_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Surviving URLs after streaming the failure reports in, purging on arrival."""
     from crawlbase.streaming.ingest import REPORT_KEYS, stream_failures
     return _drain(spark, folder, "failure-stream", stream_failures, REPORT_KEYS).final_state().urls
+
+
+# ---------------------------------------------------------------- timeline
+
+def replayed_state(spark: SparkSession, folder: str) -> CrawlState:
+    """The snapshot after batches and failure reports are replayed in time order."""
+    from crawlbase.operators.timeline import replay
+    state = replay(C.snapshot(spark, folder), C.records(spark, folder), C.failures(spark, folder))
+    return C.persist_state(state, "replayed")
+
+
+def crawl_timeline_replay_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """The URL table after replaying fetched batches and failure reports in time order."""
+    return C.url_table(replayed_state(spark, folder))
+
+
+def crawl_timeline_replay_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of the replayed state, published as the whole new rank table."""
+    _, published = _published(replayed_state(spark, folder))
+    return C.rank_table(published, published.ranks)
