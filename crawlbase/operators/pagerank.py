@@ -22,6 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import List, Optional, Tuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 
 from crawlbase.operators.graph import outgoing_links, resolved_links
@@ -57,9 +58,7 @@ def weighted_edges(state: CrawlState) -> DataFrame:
              .select(F.col("source_url_id").alias("src"),
                      F.col("destination_url_id").alias("dst"),
                      (F.lit(1.0) / F.col("outbound_count")).alias("weight")))
-    spark = state.urls.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return edges.repartition(parts, "src")
+    return edges
 
 
 def pagerank_step(ranks: DataFrame, edges: DataFrame, n: int, d: float) -> DataFrame:
@@ -83,27 +82,55 @@ def step_statistics(new: DataFrame, old: DataFrame) -> Tuple[Optional[float], in
 
 
 def pagerank(state: CrawlState, d: float = DAMPING, epsilon: float = EPSILON,
-             max_iterations: int = MAX_ITERATIONS) -> PageRankRun:
-    """Run PageRank to convergence, the iteration cap, or an empty step."""
+             max_iterations: int = MAX_ITERATIONS, checkpoint_every: int = 4) -> PageRankRun:
+    """Run PageRank to convergence, the iteration cap, or an empty step.
+
+    Each step is one job: the new vector is cached and the statistics that
+    decide whether to go on (delta, size, sum) are computed from it, which also
+    fills the cache. Every ``checkpoint_every`` steps the vector is written to
+    the shared checkpoint folder, so lineage (and recomputation after a lost
+    executor) never spans more than that many steps.
+    """
     spark: SparkSession = state.urls.sparkSession
     checkpoint_root(spark)
     n = state.urls.count()
     empty = spark.createDataFrame([], "url_id long, rank double")
     if n == 0:
         return PageRankRun(empty, 0, 0, 1.0, [])
-    edges = weighted_edges(state).checkpoint(eager=True)
+    # Written once to the shared folder (cutting the resolution's lineage), then
+    # hash-partitioned by source and cached: a cached table keeps its
+    # partitioning, so no step shuffles the edges again; only the rank vector
+    # and the per-destination partial sums move.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges = (weighted_edges(state).checkpoint(eager=True)
+             .repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK))
+    edges.count()
     current = state.urls.select(F.col("id").alias("url_id"),
                                 F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
     delta: Optional[float] = 1.0
     iterations = 0
     trace = []
+    cached = []
     while delta is not None and delta >= epsilon and iterations < max_iterations:
-        new = pagerank_step(current, edges, n, d).checkpoint(eager=True)
+        new = pagerank_step(current, edges, n, d)
+        if (iterations + 1) % checkpoint_every == 0:
+            new = new.checkpoint(eager=True)
+        else:
+            new = new.persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(new)
         delta, ranked, rank_sum = step_statistics(new, current)
         iterations += 1
         trace.append((iterations, delta, ranked, rank_sum))
         current = new
-    return PageRankRun(current, n, iterations, delta, trace)
+        if (iterations % checkpoint_every) == 0:
+            for df in cached:
+                df.unpersist()
+            cached = []
+    final = current.checkpoint(eager=True) if cached else current
+    for df in cached:
+        df.unpersist()
+    edges.unpersist()
+    return PageRankRun(final, n, iterations, delta, trace)
 
 
 def trace_frame(spark: SparkSession, run: PageRankRun) -> DataFrame:
