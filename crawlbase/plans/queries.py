@@ -299,7 +299,8 @@ def crawl_then_search(spark: SparkSession, folder: str) -> DataFrame:
     state = ingested_state(spark, folder)
     scores = S.bm25_scores(state.pages, C.search_queries(spark, folder))
     named = C.name_ids(scores, state.urls, "url_id", "url")
-    top = S.top_k_per_query(named, 10, F.desc("score"), F.asc_nulls_last("url"), F.asc("url_id"))
+    top = S.top_k_per_query(named, 10, F.desc(F.round("score", 9)), F.asc_nulls_last("url"),
+                            F.asc("url_id"))
     return top.select("query_id", "position", "url", "score")
 
 
