@@ -63,6 +63,26 @@ def winners(records: DataFrame) -> DataFrame:
         .withColumn("redirect_type", redirect_type_int(F.col("redirect_type")))
 
 
+def applied_winners(records: DataFrame) -> DataFrame:
+    """Winners of the batches whose records are all valid, in one pass over ``records``.
+
+    Copies of a record are identical, so neither the winner (a minimum) nor
+    "some record is invalid" (a maximum) changes with them, and no
+    deduplication shuffle is needed. The records are grouped once by
+    ``(batch_id, url)``, combining map-side; validity per batch is then an
+    aggregate of that much smaller table, joined back on ``batch_id``.
+    """
+    fields = ["batch_pos"] + PAGE_FIELDS
+    grouped = (with_reason(records).groupBy("batch_id", "submitted_at", "url")
+               .agg(F.min(F.struct(*fields)).alias("w"),
+                    F.max(F.col("reason").isNotNull()).alias("bad")))
+    refused = grouped.groupBy("batch_id").agg(F.max("bad").alias("bad")).filter("bad")
+    ok = grouped.join(refused.select("batch_id"), "batch_id", "left_anti")
+    return ok.select("batch_id", "submitted_at", "url",
+                     *[F.col(f"w.{f}").alias(f) for f in fields]) \
+        .withColumn("redirect_type", redirect_type_int(F.col("redirect_type")))
+
+
 def dedupe_winners(records: DataFrame) -> DataFrame:
     """``(batch_id, url, batch_pos)`` of the winner per batch and URL, valid or not.
 
@@ -110,7 +130,7 @@ def refused_records(records: DataFrame) -> DataFrame:
 
 def link_target_discovery(records: DataFrame, urls: DataFrame) -> DataFrame:
     """Link targets of applied winners unknown to ``urls``, first sighting and linking pages."""
-    w = winners(accepted_records(records))
+    w = applied_winners(records)
     targets = (w.select("url", "submitted_at", F.explode(F.array_distinct("links")).alias("target"))
                .filter(F.col("target").isNotNull()))
     unknown = targets.join(urls.select(F.col("url").alias("target")), "target", "left_anti")

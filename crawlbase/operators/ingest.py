@@ -30,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from crawlbase.functions.ids import number_new_urls
-from crawlbase.operators.batches import accepted_records, winners
+from crawlbase.operators.batches import applied_winners
 from crawlbase.state import CrawlState
 
 def order_key():
@@ -40,15 +40,16 @@ def order_key():
 
 def ingest_records(state: CrawlState, records: DataFrame) -> CrawlState:
     """Apply every valid batch of ``records`` in order; refused batches change nothing."""
-    return ingest_winners(state, winners(accepted_records(records)))
+    return ingest_winners(state, applied_winners(records))
 
 
 def ingest_winners(state: CrawlState, w: DataFrame) -> CrawlState:
     """Apply winners ``w`` (one row per batch and url, from applied batches only)."""
     w = w.withColumn("ord", order_key()).checkpoint(eager=True)
     start = state.resolve_next_id()
-    url_ids, new_count = register_urls(state, w, start)
-    urls = merge_urls(state, w, url_ids)
+    changes = url_changes(w).checkpoint(eager=True)
+    url_ids, new_count = register_urls(state, changes, start)
+    urls = merge_urls(state, changes, url_ids)
     links = merge_links(state, w, url_ids)
     redirects = merge_redirects(state, w, url_ids)
     pages = merge_pages(state, w, url_ids)
@@ -84,16 +85,16 @@ def url_changes(w: DataFrame) -> DataFrame:
         .alias("last_fetch"))
 
 
-def register_urls(state: CrawlState, w: DataFrame, start: int):
+def register_urls(state: CrawlState, changes: DataFrame, start: int):
     """``(url, id)`` for every URL of the new state, and how many ids were handed out.
 
     Known URLs keep their ids; each unseen URL gets the next id in the order
     of its first batch (see ``number_new_urls``).
     """
-    changes = url_changes(w)
     unseen = (changes.join(state.urls.select("url"), "url", "left_anti")
               .select("url", F.col("first.submitted_at").alias("first_at"),
-                      F.col("first.batch_id").alias("first_batch")))
+                      F.col("first.batch_id").alias("first_batch"))
+              .checkpoint(eager=True))
     new = number_new_urls(unseen, start).select("url", "id").join(
         unseen.select("url", F.col("first_at").alias("created_at")), "url").checkpoint(eager=True)
     count = new.count()
@@ -101,14 +102,14 @@ def register_urls(state: CrawlState, w: DataFrame, start: int):
     return (ids, new), count
 
 
-def merge_urls(state: CrawlState, w: DataFrame, url_ids) -> DataFrame:
+def merge_urls(state: CrawlState, changes: DataFrame, url_ids) -> DataFrame:
     ids, new = url_ids
     fresh = new.select("id", "url", F.lit(0).cast("short").alias("failed_tries"),
                        F.lit(None).cast("timestamp_ntz").alias("last_crawled_at"),
                        F.lit(False).alias("queued"), "created_at",
                        F.lit(None).cast("long").alias("canonical_url_id"))
     every = state.urls.unionByName(fresh)
-    changes = url_changes(w).select(
+    changes = changes.select(
         "url", F.col("last_touch.submitted_at").alias("touched_at"),
         F.col("last_fetch").isNotNull().alias("fetched"),
         F.col("last_fetch.canonical_url").alias("declared"))

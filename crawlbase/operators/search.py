@@ -36,11 +36,22 @@ def field_tokens(pages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     return toks.withColumn("field_len", F.size("tokens")).filter(F.col("field_len") > 0)
 
 
+def _postings_with_fields(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Postings plus one ``term = NULL`` row per page field, from one tokenizing pass.
+
+    The marker rows carry each page field's length, so the field statistics
+    are an aggregate over the same shuffle output as the postings and the
+    corpus is tokenized once.
+    """
+    ft = field_tokens(pages, fields)
+    terms = F.concat(F.col("tokens"), F.array(F.lit(None).cast("string")))
+    return (ft.select("url_id", "field", "field_len", F.explode(terms).alias("term"))
+            .groupBy("url_id", "field", "term", "field_len").agg(F.count("*").alias("tf")))
+
+
 def bm25_postings(pages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """One row per page, field and distinct term: its count and the field's length."""
-    ft = field_tokens(pages, fields)
-    return (ft.select("url_id", "field", "field_len", F.explode("tokens").alias("term"))
-            .groupBy("url_id", "field", "term", "field_len").agg(F.count("*").alias("tf"))
+    return (_postings_with_fields(pages, fields).filter(F.col("term").isNotNull())
             .select("url_id", "field", "term", "tf", "field_len"))
 
 
@@ -49,11 +60,14 @@ def bm25_term_df(postings: DataFrame) -> DataFrame:
     return postings.groupBy("field", "term").agg(F.count("*").alias("df"))
 
 
+def _field_stats(both: DataFrame) -> DataFrame:
+    return (both.filter(F.col("term").isNull()).groupBy("field")
+            .agg(F.count("*").alias("docs"), F.avg("field_len").alias("avg_len")))
+
+
 def bm25_field_stats(pages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Per field with any token: pages holding a token in it and their mean token count."""
-    ft = field_tokens(pages, fields)
-    return ft.groupBy("field").agg(F.count("*").alias("docs"),
-                                   F.avg("field_len").alias("avg_len"))
+    return _field_stats(_postings_with_fields(pages, fields))
 
 
 def query_terms(queries: DataFrame) -> DataFrame:
@@ -69,8 +83,12 @@ def bm25_scores(pages: DataFrame, queries: DataFrame, fields: Sequence[str] = FI
     Statistics (pages, mean length and document frequency) are those of each
     field over all pages, whatever fields are searched.
     """
-    postings = bm25_postings(pages, fields)
-    stats = bm25_field_stats(pages, fields)
+    # The index is built once and written to the checkpoint folder: statistics,
+    # document frequencies and matches all read it, and tokenizing the corpus
+    # costs far more than reading its postings back.
+    both = _postings_with_fields(pages, fields).checkpoint(eager=True)
+    postings = both.filter(F.col("term").isNotNull())
+    stats = _field_stats(both)
     qt = query_terms(queries)
     wanted = qt.select("term").distinct()
     # Document frequencies only of terms some query asks for.

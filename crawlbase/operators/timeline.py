@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from crawlbase.functions.ids import number_new_urls
-from crawlbase.operators.batches import accepted_records, winners
+from crawlbase.operators.batches import applied_winners
 from crawlbase.schema import PURGE_THRESHOLD
 from crawlbase.state import CrawlState
 
@@ -37,7 +37,7 @@ def replay(state: CrawlState, records: DataFrame, reports: DataFrame,
            threshold: int = PURGE_THRESHOLD) -> CrawlState:
     """The state after applying valid batches and failure reports in time order."""
     spark = state.urls.sparkSession
-    w = (winners(accepted_records(records)).withColumn("E", batch_event())
+    w = (applied_winners(records).withColumn("E", batch_event())
          .checkpoint(eager=True))
     snap = state.urls
 
@@ -71,20 +71,41 @@ def replay(state: CrawlState, records: DataFrame, reports: DataFrame,
               .withColumn("in_snap", F.coalesce("in_snap", F.lit(False))))
 
     # --- presence and incarnations, per URL ------------------------------------------
+    # Only URLs that some report could delete need the ordered pass; every other
+    # URL has one incarnation (the stored one, or the one its first mention
+    # creates) and is handled with aggregates. A hub mentioned in every batch
+    # thus never reaches a window unless it is actually being purged.
+    doomed = rep.filter(F.col("v") >= threshold).select("url").distinct()
+    ev_w = events.join(doomed, "url", "left_semi")
+    ev_a = events.join(doomed, "url", "left_anti")
+
     per_url = Window.partitionBy("url").orderBy("E")
     before = per_url.rowsBetween(Window.unboundedPreceding, -1)
     upto = per_url.rowsBetween(Window.unboundedPreceding, 0)
     relevant = F.col("is_mention") | (F.col("v") >= threshold)
-    ev = events.withColumn(
+    ev_w = ev_w.withColumn(
         "present_before",
         F.coalesce(F.last(F.when(relevant, F.col("is_mention")), ignorenulls=True).over(before),
                    F.col("in_snap")))
-    ev = (ev.withColumn("creates", F.col("is_mention") & ~F.col("present_before"))
-          .withColumn("kills", ~F.col("is_mention") & (F.col("v") >= threshold)
-                      & F.col("present_before"))
-          .withColumn("applies", ~F.col("is_mention") & F.col("present_before"))
-          .withColumn("inc", F.sum(F.col("creates").cast("int")).over(upto))
-          .checkpoint(eager=True))
+    ev_w = (ev_w.withColumn("creates", F.col("is_mention") & ~F.col("present_before"))
+            .withColumn("kills", ~F.col("is_mention") & (F.col("v") >= threshold)
+                        & F.col("present_before"))
+            .withColumn("applies", ~F.col("is_mention") & F.col("present_before"))
+            .withColumn("inc", F.sum(F.col("creates").cast("int")).over(upto).cast("long")))
+
+    first = ev_a.filter("is_mention").groupBy("url").agg(F.min("E").alias("_first"))
+    ev_a = ev_a.join(first, "url", "left")
+    seen = F.col("_first").isNotNull() & (F.col("_first") <= F.col("E"))
+    ev_a = (ev_a.withColumn("present_before", F.col("in_snap") | (F.col("_first") < F.col("E")))
+            .withColumn("present_before", F.coalesce("present_before", F.lit(False)))
+            .withColumn("creates", F.col("is_mention") & ~F.col("in_snap")
+                        & (F.col("E") == F.col("_first")))
+            .withColumn("kills", F.lit(False))
+            .withColumn("applies", ~F.col("is_mention") & F.col("present_before"))
+            .withColumn("inc", F.when(F.col("in_snap"), F.lit(0))
+                        .otherwise(F.when(seen, F.lit(1)).otherwise(F.lit(0))).cast("long"))
+            .drop("_first"))
+    ev = ev_w.unionByName(ev_a).checkpoint(eager=True)
 
     # --- incarnations: id, fate and URL-row fields -------------------------------------
     inc_agg = ev.groupBy("url", "inc").agg(
@@ -202,27 +223,31 @@ def replay(state: CrawlState, records: DataFrame, reports: DataFrame,
         F.col("created_at").alias("stored_at"))
     kill_time = (ev.filter("kills").join(incs.select("url", "inc", "id"), ["url", "inc"])
                  .select(F.col("id").alias("prev_target"), F.col("E").alias("prev_death")))
+    events_r = per_batch.unionByName(stored)
+    last_ev = (events_r.groupBy("source_url_id")
+               .agg(F.max(F.struct("E", "deletes", "destination_url_id", "redirect_type"))
+                    .alias("l"),
+                    F.max(F.when(F.col("deletes"), F.col("E"))).alias("last_delete"))
+               .filter(~F.col("l.deletes")))
+    # The final redirect's created_at comes from the run of upserts after the
+    # source's last delete; only those upserts enter the ordered pass.
+    run = (events_r.filter(~F.col("deletes"))
+           .join(last_ev.select("source_url_id", "last_delete"), "source_url_id")
+           .filter(F.col("last_delete").isNull() | (F.col("E") > F.col("last_delete"))))
     per_src = Window.partitionBy("source_url_id").orderBy("E")
-    r_ev = (per_batch.unionByName(stored)
-            .withColumn("prev_target", F.lag("destination_url_id").over(per_src))
-            .withColumn("prev_deletes", F.lag("deletes").over(per_src))
+    r_ev = (run.withColumn("prev_target", F.lag("destination_url_id").over(per_src))
             .join(kill_time, "prev_target", "left"))
-    continues = (~F.col("deletes") & (F.col("prev_deletes") == F.lit(False))
-                 & (F.col("prev_death").isNull() | (F.col("prev_death") > F.col("E"))))
-    r_ev = (r_ev.withColumn("starts", ~F.coalesce(continues, F.lit(False)))
-            .withColumn("session", F.sum(F.col("starts").cast("int")).over(
-                per_src.rowsBetween(Window.unboundedPreceding, 0))))
-    session_start = (r_ev.filter("starts").select(
-        "source_url_id", "session",
-        F.coalesce(F.col("stored_at"), F.col("E.time")).alias("created_at")))
-    last_ev = (r_ev.groupBy("source_url_id")
-               .agg(F.max(F.struct("E", "deletes", "destination_url_id", "redirect_type", "session"))
-                    .alias("l"))
-               .filter(~F.col("l.deletes"))
-               .select("source_url_id", F.col("l.destination_url_id").alias("destination_url_id"),
-                       F.col("l.redirect_type").alias("redirect_type"),
-                       F.col("l.session").alias("session")))
-    redirects = (last_ev.join(session_start, ["source_url_id", "session"])
+    continues = F.col("prev_target").isNotNull() & (
+        F.col("prev_death").isNull() | (F.col("prev_death") > F.col("E")))
+    r_ev = r_ev.withColumn("starts", ~continues)
+    session_start = (r_ev.filter("starts").groupBy("source_url_id")
+                     .agg(F.max(F.struct("E", F.coalesce(F.col("stored_at"), F.col("E.time"))
+                                         .alias("created_at"))).alias("s"))
+                     .select("source_url_id", F.col("s.created_at").alias("created_at")))
+    last_ev = last_ev.select("source_url_id",
+                             F.col("l.destination_url_id").alias("destination_url_id"),
+                             F.col("l.redirect_type").alias("redirect_type"))
+    redirects = (last_ev.join(session_start, "source_url_id")
                  .select("source_url_id", "destination_url_id", "redirect_type", "created_at"))
     redirects = _drop_dead(_drop_dead(redirects, dead, "source_url_id"), dead, "destination_url_id")
 
