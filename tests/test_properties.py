@@ -93,3 +93,23 @@ def test_replay_equals_model(spark, batches, reports):
         else:
             m.apply_report(*x)
     compare(state, m)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(batch, min_size=1, max_size=3))
+def test_steps_equal_fused(spark, batches):
+    from crawlbase.operators.steps import ingest_batch
+    records = to_records(spark, batches)
+    fused = ingest_records(empty(spark), records)
+    state = empty(spark)
+    order = sorted(range(len(batches)), key=lambda b: (batches[b][0], b))
+    for bid in order:
+        rows = records.filter(records.batch_id == bid)
+        state = ingest_batch(state, rows, BASE + dt.timedelta(hours=batches[bid][0]))
+        state = C.persist_state(state, "test-steps")
+    for table in (C.url_table, C.link_table, C.redirect_table, C.page_table):
+        a = sorted((tuple(r)[1:] if table is C.url_table else tuple(r) for r in table(state).collect()),
+                   key=repr)
+        b = sorted((tuple(r)[1:] if table is C.url_table else tuple(r) for r in table(fused).collect()),
+                   key=repr)
+        assert a == b
