@@ -42,27 +42,6 @@ def batch_validity(checked: DataFrame) -> DataFrame:
         (F.count_if(F.col("reason").isNotNull()) == 0).alias("applied"))
 
 
-def accepted_records(records: DataFrame) -> DataFrame:
-    """The distinct records of batches with no invalid record."""
-    checked = with_reason(distinct_records(records))
-    ok = batch_validity(checked).filter("applied").select("batch_id")
-    return checked.join(ok, "batch_id", "left_semi").drop("reason")
-
-
-def winners(records: DataFrame) -> DataFrame:
-    """Per batch and URL the lowest ``batch_pos`` record, with an integer redirect type.
-
-    A grouped minimum rather than a window: it combines map-side, so a URL that
-    fills a large share of a batch costs one row per partition before the
-    shuffle.
-    """
-    fields = ["batch_pos"] + PAGE_FIELDS
-    best = (records.groupBy("batch_id", "submitted_at", "url")
-            .agg(F.min(F.struct(*fields)).alias("w")))
-    return best.select("batch_id", "submitted_at", "url", *[F.col(f"w.{f}").alias(f) for f in fields]) \
-        .withColumn("redirect_type", redirect_type_int(F.col("redirect_type")))
-
-
 def applied_winners(records: DataFrame) -> DataFrame:
     """Winners of the batches whose records are all valid, in one pass over ``records``.
 

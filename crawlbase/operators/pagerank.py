@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from typing import List, Optional, Tuple
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession, functions as F
+from pyspark.sql import DataFrame, Row, SparkSession, Window, functions as F
 
 from crawlbase.operators.graph import outgoing_links, resolved_links
 from crawlbase.session import checkpoint_root
@@ -141,7 +141,7 @@ def trace_frame(spark: SparkSession, run: PageRankRun) -> DataFrame:
 
 def run_statistics(spark: SparkSession, run: PageRankRun) -> DataFrame:
     """One row summarising the run: size, steps, delta, vector size, sum and top URL."""
-    top = run.ranks.orderBy(F.desc("rank"), F.asc("url_id")).limit(1).collect()
+    top = run.ranks.orderBy(F.desc(rank_key()), F.asc("url_id")).limit(1).collect()
     if run.trace:
         ranked, rank_sum = run.trace[-1][2], run.trace[-1][3]
     else:
@@ -155,6 +155,12 @@ def run_statistics(spark: SparkSession, run: PageRankRun) -> DataFrame:
                "top_url_id long, top_rank double")
 
 
+def rank_key():
+    """Rank for ordering: equal ranks can differ in their last bits with the order
+    of summation, so ties are decided on the rank rounded to 15 places."""
+    return F.round("rank", 15)
+
+
 def top_ranked(ranks: DataFrame, urls: DataFrame, k: int = 10,
                min_rank: Optional[float] = None) -> DataFrame:
     """The ``k`` best ranks (ties by smaller id) with their URL, position 1 first.
@@ -164,9 +170,8 @@ def top_ranked(ranks: DataFrame, urls: DataFrame, k: int = 10,
     look up URL strings.
     """
     r = ranks if min_rank is None else ranks.filter(F.col("rank") >= F.lit(min_rank))
-    best = r.orderBy(F.desc("rank"), F.asc("url_id")).limit(k)
-    from pyspark.sql import Window
-    w = Window.orderBy(F.desc("rank"), F.asc("url_id"))
+    best = r.orderBy(F.desc(rank_key()), F.asc("url_id")).limit(k)
+    w = Window.orderBy(F.desc(rank_key()), F.asc("url_id"))
     best = best.withColumn("position", F.row_number().over(w).cast("int"))
     names = urls.select(F.col("id").alias("url_id"), "url")
     return (F.broadcast(best).join(names, "url_id", "left")

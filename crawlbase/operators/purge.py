@@ -71,10 +71,3 @@ def purge_failed_urls(state: CrawlState, reports: DataFrame,
         "failed_tries", F.coalesce(F.col("reported_tries"), F.col("failed_tries")).cast("short")
     ).select(state.urls.columns)
     return cascade_delete(state.with_tables(urls=urls), dead)
-
-
-def purged_ids(state: CrawlState, reports: DataFrame,
-               threshold: int = PURGE_THRESHOLD) -> DataFrame:
-    """Ids of the stored URLs that ``reports`` would purge."""
-    updates = latest_reports(reports).filter(F.col("peak") >= threshold).select("url")
-    return state.urls.join(updates, "url", "left_semi").select("id")

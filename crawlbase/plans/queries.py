@@ -271,8 +271,8 @@ def crawl_then_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def _top_by_url(ranked: DataFrame, k: int) -> DataFrame:
     from pyspark.sql import Window
-    best = ranked.orderBy(F.desc("rank"), F.asc_nulls_last("url"), F.asc("missing_id")).limit(k)
-    w = Window.orderBy(F.desc("rank"), F.asc_nulls_last("url"), F.asc("missing_id"))
+    best = ranked.orderBy(F.desc(PR.rank_key()), F.asc_nulls_last("url"), F.asc("missing_id")).limit(k)
+    w = Window.orderBy(F.desc(PR.rank_key()), F.asc_nulls_last("url"), F.asc("missing_id"))
     return best.withColumn("position", F.row_number().over(w).cast("int")) \
         .select("position", "url", "missing_id", "rank")
 
