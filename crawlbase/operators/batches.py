@@ -36,6 +36,13 @@ def validate_records(records: DataFrame) -> DataFrame:
                           "reason")
 
 
+def validate_batch(rows: DataFrame):
+    """``(valid, rejected)``: the records that pass every rule, and the others with a reason."""
+    checked = with_reason(rows)
+    return (checked.filter(F.col("reason").isNull()).drop("reason"),
+            checked.filter(F.col("reason").isNotNull()))
+
+
 def batch_validity(checked: DataFrame) -> DataFrame:
     """``(batch_id, applied)``: true when every record of the batch is valid."""
     return checked.groupBy("batch_id").agg(

@@ -62,3 +62,26 @@ def outgoing_links(resolved: DataFrame) -> DataFrame:
     """Out-degree per source of the resolved graph; sources of degree 0 have no row."""
     return resolved.groupBy("source_url_id").agg(
         F.count("destination_url_id").alias("outbound_count"))
+
+
+def redirect_chains(state: CrawlState) -> DataFrame:
+    """Redirects whose target redirects again: ``(source_url_id, hop_url_id, final_url_id)``.
+
+    Resolution follows one hop, so links into such a source count for the
+    middle URL, not the final one; these are the redirects to collapse.
+    """
+    first = state.redirects.select("source_url_id", F.col("destination_url_id").alias("hop_url_id"))
+    second = state.redirects.select(F.col("source_url_id").alias("hop_url_id"),
+                                    F.col("destination_url_id").alias("final_url_id"))
+    return first.join(second, "hop_url_id").select("source_url_id", "hop_url_id", "final_url_id")
+
+
+def canonical_chains(urls: DataFrame) -> DataFrame:
+    """URLs whose canonical declares a different canonical: ``(url_id, canonical_url_id, next_url_id)``."""
+    first = (urls.filter(F.col("canonical_url_id").isNotNull())
+             .select(F.col("id").alias("url_id"), "canonical_url_id"))
+    second = urls.select(F.col("id").alias("canonical_url_id"),
+                         F.col("canonical_url_id").alias("next_url_id"))
+    return (first.join(second, "canonical_url_id")
+            .filter(F.col("next_url_id").isNotNull() & (F.col("next_url_id") != F.col("canonical_url_id")))
+            .select("url_id", "canonical_url_id", "next_url_id"))

@@ -109,3 +109,18 @@ def pending_purge(urls: DataFrame, threshold: int = 5) -> DataFrame:
     """URLs at or over the failure threshold that no update has purged yet."""
     return (urls.filter(F.col("failed_tries") >= threshold)
             .select("id", "url", "failed_tries", "last_crawled_at"))
+
+
+LOOKUPS = {
+    "record": lookup_records,
+    "backlinks": lookup_backlinks,
+    "outlinks": lookup_outlinks,
+    "aliases": lookup_aliases,
+    "redirects": lookup_redirects,
+}
+
+
+def lookup_urls(state: CrawlState, keys: DataFrame, relation: str) -> DataFrame:
+    """For a table of URLs (column ``url``): their records, backlinks, outlinks,
+    canonical aliases or redirects, as ``relation`` names."""
+    return LOOKUPS[relation](state, keys)

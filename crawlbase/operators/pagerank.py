@@ -61,6 +61,11 @@ def weighted_edges(state: CrawlState) -> DataFrame:
     return edges
 
 
+def pagerank_init(urls: DataFrame, n: int) -> DataFrame:
+    """Every URL at ``1/N``; ``N`` counts all URLs, aliases and uncrawled ones included."""
+    return urls.select(F.col("id").alias("url_id"), F.lit(1.0 / n).alias("rank"))
+
+
 def pagerank_step(ranks: DataFrame, edges: DataFrame, n: int, d: float) -> DataFrame:
     """One node-dropping step: rank of every destination reached from ``ranks``."""
     contrib = (ranks.join(edges, ranks.url_id == edges.src)
@@ -69,6 +74,11 @@ def pagerank_step(ranks: DataFrame, edges: DataFrame, n: int, d: float) -> DataF
     return contrib.select("url_id", (F.lit((1.0 - d) / n) + F.lit(d) * F.col("s")).alias("rank"))
 
 
+def pagerank_delta(new: DataFrame, old: DataFrame) -> Optional[float]:
+    """L1 distance over the ids present in both vectors; ``None`` when none is shared."""
+    return step_statistics(new, old)[0]
+
+
 def step_statistics(new: DataFrame, old: DataFrame) -> Tuple[Optional[float], int, Optional[float]]:
     """``(delta, ranked, rank_sum)`` of ``new`` against ``old``, in one job."""
     joined = (new.select("url_id", F.col("rank").alias("r_new"))
@@ -105,8 +115,7 @@ def pagerank(state: CrawlState, d: float = DAMPING, epsilon: float = EPSILON,
     edges = (weighted_edges(state).checkpoint(eager=True)
              .repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK))
     edges.count()
-    current = state.urls.select(F.col("id").alias("url_id"),
-                                F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+    current = pagerank_init(state.urls, n).checkpoint(eager=True)
     delta: Optional[float] = 1.0
     iterations = 0
     trace = []

@@ -70,6 +70,13 @@ def bm25_field_stats(pages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFr
     return _field_stats(_postings_with_fields(pages, fields))
 
 
+def bm25_index(pages: DataFrame, fields: Sequence[str] = FIELDS):
+    """``(postings, field_stats)`` of ``pages``, built from one tokenizing pass."""
+    both = _postings_with_fields(pages, fields)
+    return both.filter(F.col("term").isNotNull()).select(
+        "url_id", "field", "term", "tf", "field_len"), _field_stats(both)
+
+
 def query_terms(queries: DataFrame) -> DataFrame:
     """``(query_id, term)``: the distinct tokens of every query; token-free queries vanish."""
     return queries.select("query_id", F.explode(F.array_distinct(tokens(F.col("query"))))

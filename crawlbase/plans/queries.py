@@ -490,3 +490,15 @@ def crawl_timeline_replay_rank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of the replayed state, published as the whole new rank table."""
     _, published = _published(replayed_state(spark, folder))
     return C.rank_table(published, published.ranks)
+
+
+# ---------------------------------------------------------------- alias chains
+
+def redirect_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Redirects whose target redirects again, which one-hop resolution stops short of."""
+    return G.redirect_chains(C.snapshot(spark, folder))
+
+
+def canonical_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical pointers whose target declares another canonical."""
+    return G.canonical_chains(C.snapshot(spark, folder).urls)
