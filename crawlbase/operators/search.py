@@ -33,7 +33,7 @@ def field_tokens(pages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
         F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in fields])).alias("f"))
     toks = per_field.select("url_id", F.col("f.field").alias("field"),
                             tokens(F.col("f.text")).alias("tokens"))
-    return toks.withColumn("field_len", F.size("tokens")).filter(F.col("field_len") > 0)
+    return toks.withColumn("field_len", F.size("tokens").cast("long")).filter(F.col("field_len") > 0)
 
 
 def _postings_with_fields(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
