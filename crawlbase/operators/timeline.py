@@ -79,19 +79,7 @@ def replay(state: CrawlState, records: DataFrame, reports: DataFrame,
     ev_w = events.join(doomed, "url", "left_semi")
     ev_a = events.join(doomed, "url", "left_anti")
 
-    per_url = Window.partitionBy("url").orderBy("E")
-    before = per_url.rowsBetween(Window.unboundedPreceding, -1)
-    upto = per_url.rowsBetween(Window.unboundedPreceding, 0)
-    relevant = F.col("is_mention") | (F.col("v") >= threshold)
-    ev_w = ev_w.withColumn(
-        "present_before",
-        F.coalesce(F.last(F.when(relevant, F.col("is_mention")), ignorenulls=True).over(before),
-                   F.col("in_snap")))
-    ev_w = (ev_w.withColumn("creates", F.col("is_mention") & ~F.col("present_before"))
-            .withColumn("kills", ~F.col("is_mention") & (F.col("v") >= threshold)
-                        & F.col("present_before"))
-            .withColumn("applies", ~F.col("is_mention") & F.col("present_before"))
-            .withColumn("inc", F.sum(F.col("creates").cast("int")).over(upto).cast("long")))
+    ev_w = _presence_scan(ev_w, threshold)
 
     first = ev_a.filter("is_mention").groupBy("url").agg(F.min("E").alias("_first"))
     ev_a = ev_a.join(first, "url", "left")
@@ -234,8 +222,20 @@ def replay(state: CrawlState, records: DataFrame, reports: DataFrame,
     run = (events_r.filter(~F.col("deletes"))
            .join(last_ev.select("source_url_id", "last_delete"), "source_url_id")
            .filter(F.col("last_delete").isNull() | (F.col("E") > F.col("last_delete"))))
-    per_src = Window.partitionBy("source_url_id").orderBy("E")
-    r_ev = (run.withColumn("prev_target", F.lag("destination_url_id").over(per_src))
+    # The upsert before each one, found per (source, hour) and carried across
+    # the source's hours, so a source re-recorded in every batch is not one task.
+    run = run.withColumn("bucket", F.date_trunc("hour", F.col("E.time")))
+    in_bucket = Window.partitionBy("source_url_id", "bucket").orderBy("E")
+    last_in = (run.groupBy("source_url_id", "bucket")
+               .agg(F.max(F.struct("E", "destination_url_id")).alias("l"))
+               .withColumn("carry", F.last(F.col("l.destination_url_id"), ignorenulls=True).over(
+                   Window.partitionBy("source_url_id").orderBy("bucket")
+                   .rowsBetween(Window.unboundedPreceding, -1)))
+               .select("source_url_id", "bucket", "carry"))
+    r_ev = (run.withColumn("_local", F.lag("destination_url_id").over(in_bucket))
+            .join(last_in, ["source_url_id", "bucket"])
+            .withColumn("prev_target", F.when(F.col("_local").isNotNull(), F.col("_local"))
+                        .otherwise(F.col("carry")))
             .join(kill_time, "prev_target", "left"))
     continues = F.col("prev_target").isNotNull() & (
         F.col("prev_death").isNull() | (F.col("prev_death") > F.col("E")))
@@ -272,5 +272,44 @@ def replay(state: CrawlState, records: DataFrame, reports: DataFrame,
                              ranks=ranks, next_id=start + n_new)
 
 
+def _presence_scan(ev: DataFrame, threshold: int) -> DataFrame:
+    """Presence, creations, kills and incarnation numbers for URLs that can be purged.
+
+    The state before an event depends only on the last *relevant* event
+    before it (a mention, or a report at the threshold). That is found in two
+    levels, so one URL with a huge history is never one task. Events are
+    split into hourly buckets per URL, and an ordered window works within each
+    (URL, hour). A window over each URL's buckets, at most one row per hour of
+    crawl history, carries in the last relevant event and the number of
+    creations before the bucket.
+    """
+    relevant = F.col("is_mention") | (F.col("v") >= threshold)
+    ev = ev.withColumn("bucket", F.date_trunc("hour", F.col("E.time")))
+    in_bucket = Window.partitionBy("url", "bucket").orderBy("E")
+    before = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    local_prev = F.last(F.when(relevant, F.col("is_mention")), ignorenulls=True).over(before)
+    ev = ev.withColumn("local_prev", local_prev)
+    buckets = ev.groupBy("url", "bucket").agg(
+        F.max(F.when(relevant, F.struct(F.col("E"), F.col("is_mention").alias("m")))).alias("last_rel"))
+    over_buckets = Window.partitionBy("url").orderBy("bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    buckets = buckets.withColumn(
+        "carry", F.last(F.col("last_rel.m"), ignorenulls=True).over(over_buckets))
+    ev = (ev.join(buckets.select("url", "bucket", "carry"), ["url", "bucket"])
+          .withColumn("present_before", F.coalesce("local_prev", "carry", "in_snap"))
+          .withColumn("creates", F.col("is_mention") & ~F.col("present_before"))
+          .withColumn("kills", ~F.col("is_mention") & (F.col("v") >= threshold)
+                      & F.col("present_before"))
+          .withColumn("applies", ~F.col("is_mention") & F.col("present_before")))
+    created = (ev.groupBy("url", "bucket").agg(F.sum(F.col("creates").cast("long")).alias("n"))
+               .withColumn("created_before", F.coalesce(F.sum("n").over(over_buckets), F.lit(0)))
+               .select("url", "bucket", "created_before"))
+    upto = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    return (ev.join(created, ["url", "bucket"])
+            .withColumn("inc", (F.col("created_before")
+                                + F.sum(F.col("creates").cast("long")).over(upto)).cast("long"))
+            .drop("bucket", "local_prev", "carry", "created_before"))
+
+
 def _drop_dead(df: DataFrame, dead: DataFrame, col: str) -> DataFrame:
     return df.join(dead.withColumnRenamed("id", col), col, "left_anti").select(df.columns)
