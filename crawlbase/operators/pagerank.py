@@ -50,15 +50,38 @@ class PageRankRun:
     trace: List[Tuple[int, Optional[float], int, Optional[float]]]
 
 
-def weighted_edges(state: CrawlState) -> DataFrame:
-    """Resolved edges with ``weight = 1/out(source)``, partitioned by source."""
+# A source with more resolved edges than this is spread over ``SALTS`` tasks.
+HOT_DEGREE = 100_000
+SALTS = 32
+# Hot sources are broadcast to every step only while there are at most this many.
+MAX_BROADCAST_HOT = 1_000_000
+
+
+def weighted_edges(state: CrawlState, hot_degree: int = HOT_DEGREE,
+                   salts: int = SALTS) -> tuple:
+    """``(edges, hot)``: resolved edges with ``weight = 1/out(source)`` and a ``salt``.
+
+    Edges of an ordinary source have salt 0. Those of a hot source (many
+    aliases folded into one canonical can make one) get a salt from a hash of
+    the destination, so its edges are split over ``salts`` partitions instead
+    of one. ``hot`` lists the hot sources; the rank vector is replicated once
+    per salt for them only.
+    """
     resolved = resolved_links(state)
     degree = outgoing_links(resolved)
+    hot = degree.filter(F.col("outbound_count") > hot_degree).select(
+        F.col("source_url_id").alias("src"), F.lit(True).alias("hot"))
+    n_hot = hot.count()
+    hot_side = F.broadcast(hot) if n_hot <= MAX_BROADCAST_HOT else hot
     edges = (resolved.join(degree, "source_url_id")
              .select(F.col("source_url_id").alias("src"),
                      F.col("destination_url_id").alias("dst"),
-                     (F.lit(1.0) / F.col("outbound_count")).alias("weight")))
-    return edges
+                     (F.lit(1.0) / F.col("outbound_count")).alias("weight"))
+             .join(hot_side, "src", "left")
+             .withColumn("salt", F.when(F.col("hot"), F.pmod(F.xxhash64("dst"), F.lit(salts)))
+                         .otherwise(F.lit(0)).cast("int"))
+             .drop("hot"))
+    return edges, (hot if n_hot else None), salts
 
 
 def pagerank_init(urls: DataFrame, n: int) -> DataFrame:
@@ -66,9 +89,17 @@ def pagerank_init(urls: DataFrame, n: int) -> DataFrame:
     return urls.select(F.col("id").alias("url_id"), F.lit(1.0 / n).alias("rank"))
 
 
-def pagerank_step(ranks: DataFrame, edges: DataFrame, n: int, d: float) -> DataFrame:
+def pagerank_step(ranks: DataFrame, edges: DataFrame, n: int, d: float,
+                  hot: Optional[DataFrame] = None, salts: int = SALTS) -> DataFrame:
     """One node-dropping step: rank of every destination reached from ``ranks``."""
-    contrib = (ranks.join(edges, ranks.url_id == edges.src)
+    if hot is None:
+        keyed = ranks.withColumn("salt", F.lit(0))
+    else:
+        keyed = (ranks.join(F.broadcast(hot).withColumnRenamed("src", "url_id"), "url_id", "left")
+                 .withColumn("salt", F.explode(F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                                               .otherwise(F.array(F.lit(0)))))
+                 .drop("hot"))
+    contrib = (keyed.join(edges, (keyed.url_id == edges.src) & (keyed.salt == edges.salt))
                .groupBy(F.col("dst").alias("url_id"))
                .agg(F.sum(F.col("rank") * F.col("weight")).alias("s")))
     return contrib.select("url_id", (F.lit((1.0 - d) / n) + F.lit(d) * F.col("s")).alias("rank"))
@@ -92,7 +123,8 @@ def step_statistics(new: DataFrame, old: DataFrame) -> Tuple[Optional[float], in
 
 
 def pagerank(state: CrawlState, d: float = DAMPING, epsilon: float = EPSILON,
-             max_iterations: int = MAX_ITERATIONS, checkpoint_every: int = 4) -> PageRankRun:
+             max_iterations: int = MAX_ITERATIONS, checkpoint_every: int = 4,
+             hot_degree: int = HOT_DEGREE) -> PageRankRun:
     """Run PageRank to convergence, the iteration cap, or an empty step.
 
     Each step is one job: the new vector is cached and the statistics that
@@ -112,8 +144,9 @@ def pagerank(state: CrawlState, d: float = DAMPING, epsilon: float = EPSILON,
     # partitioning, so no step shuffles the edges again; only the rank vector
     # and the per-destination partial sums move.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = (weighted_edges(state).checkpoint(eager=True)
-             .repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK))
+    edges, hot, salts = weighted_edges(state, hot_degree)
+    edges = (edges.checkpoint(eager=True)
+             .repartition(parts, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK))
     edges.count()
     current = pagerank_init(state.urls, n).checkpoint(eager=True)
     delta: Optional[float] = 1.0
@@ -121,7 +154,7 @@ def pagerank(state: CrawlState, d: float = DAMPING, epsilon: float = EPSILON,
     trace = []
     cached = []
     while delta is not None and delta >= epsilon and iterations < max_iterations:
-        new = pagerank_step(current, edges, n, d)
+        new = pagerank_step(current, edges, n, d, hot, salts)
         if (iterations + 1) % checkpoint_every == 0:
             new = new.checkpoint(eager=True)
         else:

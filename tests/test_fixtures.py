@@ -239,3 +239,14 @@ def test_remap(spark):
         bad = spark.createDataFrame([(ids[target], 1000)], "old_id long, new_id long")
         with pytest.raises(RemapRefused):
             remap_url_ids(s1, bad)
+
+
+def test_pagerank_salting_hot_sources_changes_nothing(spark):
+    s1 = ingest_records(empty_state(spark), batch(spark, BATCH1, T1, 1))
+    plain = {r.url_id: r.rank for r in pagerank(s1).ranks.collect()}
+    salted_run = pagerank(s1, hot_degree=0)
+    salted = {r.url_id: r.rank for r in salted_run.ranks.collect()}
+    assert salted_run.iterations == 20
+    assert salted.keys() == plain.keys()
+    for k in plain:
+        assert salted[k] == pytest.approx(plain[k], abs=1e-12)
