@@ -74,20 +74,24 @@ def rank_table(state: CrawlState, ranks: DataFrame) -> DataFrame:
 
 
 def state_counts(state: CrawlState) -> DataFrame:
-    """One row sizing a state: rows per table, canonical pointers, never crawled, resolved edges."""
-    u = state.urls
-    parts = [
-        u.select(F.lit("urls").alias("k"), F.lit(1).alias("v")),
-        u.filter(F.col("canonical_url_id").isNotNull()).select(F.lit("with_canonical"), F.lit(1)),
-        u.filter(F.col("last_crawled_at").isNull()).select(F.lit("never_crawled"), F.lit(1)),
-        state.links.select(F.lit("links"), F.lit(1)),
-        state.redirects.select(F.lit("redirects"), F.lit(1)),
-        state.pages.select(F.lit("pages"), F.lit(1)),
-        resolved_links(state).select(F.lit("resolved_edges"), F.lit(1)),
-    ]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.union(p)
-    names = ["urls", "links", "redirects", "pages", "with_canonical", "never_crawled",
-             "resolved_edges"]
-    return rows.agg(*[F.count_if(F.col("k") == n).cast("long").alias(n) for n in names])
+    """One row sizing a state: rows per table, canonical pointers, never crawled, resolved edges.
+
+    The URL table is read once for its three counts; the other tables each
+    contribute one tagged row per record, and one aggregate counts them all.
+    """
+    u = state.urls.select(F.lit("urls").alias("k"),
+                          F.col("canonical_url_id").isNotNull().alias("canon"),
+                          F.col("last_crawled_at").isNull().alias("fresh"))
+    none = [F.lit(False).alias("canon"), F.lit(False).alias("fresh")]
+    rows = (u.unionByName(state.links.select(F.lit("links").alias("k"), *none))
+            .unionByName(state.redirects.select(F.lit("redirects").alias("k"), *none))
+            .unionByName(state.pages.select(F.lit("pages").alias("k"), *none))
+            .unionByName(resolved_links(state).select(F.lit("resolved_edges").alias("k"), *none)))
+    return rows.agg(
+        F.count_if(F.col("k") == "urls").cast("long").alias("urls"),
+        F.count_if(F.col("k") == "links").cast("long").alias("links"),
+        F.count_if(F.col("k") == "redirects").cast("long").alias("redirects"),
+        F.count_if(F.col("k") == "pages").cast("long").alias("pages"),
+        F.count_if(F.col("canon")).cast("long").alias("with_canonical"),
+        F.count_if(F.col("fresh")).cast("long").alias("never_crawled"),
+        F.count_if(F.col("k") == "resolved_edges").cast("long").alias("resolved_edges"))
