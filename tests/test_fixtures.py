@@ -250,3 +250,20 @@ def test_pagerank_salting_hot_sources_changes_nothing(spark):
     assert salted.keys() == plain.keys()
     for k in plain:
         assert salted[k] == pytest.approx(plain[k], abs=1e-12)
+
+
+def test_alias_chains(spark):
+    from crawlbase.operators.graph import canonical_chains, redirect_chains
+    # a -> b -> c is a canonical chain; d points at itself; e points at a self-canonical d.
+    state, ids = make_state(spark, list("abcdef"), redirects=[("a", "b"), ("b", "c"), ("e", "f")],
+                            canon={"a": "b", "b": "c", "d": "d", "e": "d"})
+    names = {v: k for k, v in ids.items()}
+    chains = [(names[r.url_id], names[r.canonical_url_id], names[r.next_url_id])
+              for r in canonical_chains(state.urls).collect()]
+    assert chains == [("a", "b", "c")]
+    hops = [(names[r.source_url_id], names[r.hop_url_id], names[r.final_url_id])
+            for r in redirect_chains(state).collect()]
+    assert hops == [("a", "b", "c")]
+    dangling = state.urls.withColumn("canonical_url_id",
+                                     F.when(F.col("url") == "f", F.lit(999)).otherwise(F.col("canonical_url_id")))
+    assert {names[r.url_id] for r in canonical_chains(dangling).collect()} == {"a"}
