@@ -17,9 +17,9 @@ from pyspark.sql.window import Window
 
 DEGREE = 20
 PROPOSED = 6
-CELL = 256
-TREES = 4
-ROUNDS = 4
+CELL = 2048
+TREES = 10
+ROUNDS = 3
 BEAM = 100
 HOPS = 4
 
@@ -126,7 +126,7 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     """``(node, other, likeness)``: about the ``DEGREE`` closest nodes of each node."""
     codes = nodes.select("node", "code")
     in_cells = nodes.select("node", "code", F.lit(-2.0).cast("float").alias("least"), F.explode("cells").alias("cell"))
-    graph = _closest(_closest_of_lists(_lists(in_cells, "cell", 2 * CELL), DEGREE), "node", DEGREE).checkpoint()
+    graph = _closest(_closest_of_lists(_lists(in_cells, "cell", CELL), DEGREE), "node", DEGREE).checkpoint()
     for _ in range(ROUNDS):
         both = (graph.select("node", "other").union(graph.select("other", "node")).toDF("centre", "node").distinct())
         known = graph.groupBy("node").agg(F.when(F.count("*") >= DEGREE, F.min("likeness")).otherwise(-2).cast("float").alias("least"))
@@ -149,8 +149,8 @@ def _measured(pairs: DataFrame, codes: DataFrame) -> DataFrame:
             .where(F.length("code") == F.length("query_code")).mapInArrow(run, "query long, other long, likeness float"))
 
 
-def _walk(queries: DataFrame, graph: DataFrame, codes: DataFrame) -> DataFrame:
-    """``(query, other)``: the closest nodes each query met on its way through the graph."""
+def _walk(queries: DataFrame, graph: DataFrame, codes: DataFrame, measured: int) -> DataFrame:
+    """``(query, other)``: the ``measured`` closest nodes each query met on its way through the graph."""
     ways = graph.select("node", "other").union(graph.select("other", "node")).distinct().checkpoint()
     beam = (queries.join(graph.withColumnRenamed("node", "query"), "query")
             .select("query", "other", "likeness", F.lit(False).alias("left_behind")))
@@ -160,7 +160,7 @@ def _walk(queries: DataFrame, graph: DataFrame, codes: DataFrame) -> DataFrame:
                .join(beam.select("query", "other"), ["query", "other"], "left_anti"))
         beam = _closest(_measured(met, codes).withColumn("left_behind", F.lit(False))
                         .union(beam.withColumn("left_behind", F.lit(True))), "query", BEAM).checkpoint()
-    return beam.select("query", "other")
+    return _closest(beam, "query", measured).select("query", "other")
 
 
 def _cosine(one: Column, other: Column) -> Column:
@@ -181,13 +181,13 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 5) -> DataFrame:
     to the smaller id. Vectors of different length are never compared.
     """
     rows = usable(vectors)
-    firsts = rows.groupBy("vector").agg(F.min("vec_id").alias("node"))
+    firsts = rows.groupBy("vector").agg(F.min("vec_id").alias("node")).checkpoint()
     nodes = _nodes(firsts.select("node", "vector"))
     own = rows.join(firsts, "vector").select("vec_id", "node").checkpoint()
     queries = own.where(is_query)
     codes = nodes.select("node", "code")
     asked = queries.select(F.col("node").alias("query")).distinct()
-    near = _walk(asked, neighbour_graph(nodes), codes).union(asked.select("query", F.col("query").alias("other")))
+    near = _walk(asked, neighbour_graph(nodes), codes, 4 * count + 10).union(asked.select("query", F.col("query").alias("other")))
     originals = firsts.select("node", "vector")
     scored = (near.join(originals.toDF("other", "vector"), "other").join(originals.toDF("query", "query_vector"), "query")
               .select("query", "other", F.when(F.col("query") == F.col("other"), 1.0)
