@@ -13,13 +13,8 @@ from pyspark.sql import Column, functions as F
 
 from crawlbase.schema import MAX_URL_LENGTH
 
-# Reasons a record is refused, in the order they are checked.
-REASONS = ["missing_url", "missing_content", "url_too_long", "old_url_too_long",
-           "canonical_url_too_long", "icon_too_long", "links_not_array", "null_link",
-           "link_too_long", "bad_redirect_type"]
-
-# A whole number, optionally signed and padded with white space.
-INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
+# A whole number, optionally signed and padded with spaces.
+INTEGER_TEXT = r"\A *([+-]?[0-9]+) *\z"
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
@@ -31,6 +26,15 @@ def redirect_type_int(text: Column) -> Column:
     return F.when(wide.between(INT_MIN, INT_MAX), wide.cast("int"))
 
 
+def significant(number: Column) -> Column:
+    """A number rounded to 12 significant digits, to order by.
+
+    Sums that are equal in exact arithmetic can differ in their last digits with the order of
+    summation; however small the numbers are, rounding this way only removes that difference.
+    """
+    return F.format_string("%.11e", number).cast("double")
+
+
 def _too_long(c: Column) -> Column:
     return F.coalesce(F.length(c) > MAX_URL_LENGTH, F.lit(False))
 

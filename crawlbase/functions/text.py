@@ -10,6 +10,10 @@ TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 
 
 def tokens(text: Column) -> Column:
-    """The lower-cased tokens of ``text`` in order; NULL text gives an empty array."""
+    """The lower-cased tokens of ``text`` in order; NULL text gives an empty array.
+
+    Each letter is mapped by itself: the two letters whose lower case depends on their place or
+    takes two characters are replaced first.
+    """
     found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN_PATTERN), 0)
-    return F.transform(found, lambda t: F.lower(t))
+    return F.transform(found, lambda t: F.lower(F.translate(t, "Σİ", "σi")))

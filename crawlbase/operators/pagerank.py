@@ -25,6 +25,7 @@ from typing import List, Optional, Tuple
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession, Window, functions as F
 
+from crawlbase.functions.rules import significant
 from crawlbase.operators.graph import outgoing_links, resolved_links
 from crawlbase.session import checkpoint_root
 from crawlbase.state import CrawlState
@@ -53,35 +54,26 @@ class PageRankRun:
 # A source with more resolved edges than this is spread over ``SALTS`` tasks.
 HOT_DEGREE = 100_000
 SALTS = 32
-# Hot sources are broadcast to every step only while there are at most this many.
-MAX_BROADCAST_HOT = 1_000_000
 
 
-def weighted_edges(state: CrawlState, hot_degree: int = HOT_DEGREE,
-                   salts: int = SALTS) -> tuple:
-    """``(edges, hot)``: resolved edges with ``weight = 1/out(source)`` and a ``salt``.
+def weighted_edges(state: CrawlState) -> DataFrame:
+    """``(src, dst, weight, outbound)``: resolved edges with ``weight = 1/out(source)``."""
+    resolved = resolved_links(state)
+    return (resolved.join(outgoing_links(resolved), "source_url_id")
+            .select(F.col("source_url_id").alias("src"), F.col("destination_url_id").alias("dst"),
+                    (F.lit(1.0) / F.col("outbound_count")).alias("weight"),
+                    F.col("outbound_count").alias("outbound")))
+
 
-    Edges of an ordinary source have salt 0. Those of a hot source (many
-    aliases folded into one canonical can make one) get a salt from a hash of
-    the destination, so its edges are split over ``salts`` partitions instead
-    of one. ``hot`` lists the hot sources; the rank vector is replicated once
-    per salt for them only.
+def split_hot(edges: DataFrame, hot_degree: int = HOT_DEGREE, salts: int = SALTS) -> tuple:
+    """``(ordinary, hot)``: the edges of ordinary sources, and those of sources with very many.
+
+    Hot edges get a ``salt`` from their destination, which spreads one source over ``salts``
+    partitions. Many aliases folded into one canonical URL can make such a source.
     """
-    resolved = resolved_links(state)
-    degree = outgoing_links(resolved)
-    hot = degree.filter(F.col("outbound_count") > hot_degree).select(
-        F.col("source_url_id").alias("src"), F.lit(True).alias("hot"))
-    n_hot = hot.count()
-    hot_side = F.broadcast(hot) if n_hot <= MAX_BROADCAST_HOT else hot
-    edges = (resolved.join(degree, "source_url_id")
-             .select(F.col("source_url_id").alias("src"),
-                     F.col("destination_url_id").alias("dst"),
-                     (F.lit(1.0) / F.col("outbound_count")).alias("weight"))
-             .join(hot_side, "src", "left")
-             .withColumn("salt", F.when(F.col("hot"), F.pmod(F.xxhash64("dst"), F.lit(salts)))
-                         .otherwise(F.lit(0)).cast("int"))
-             .drop("hot"))
-    return edges, (hot if n_hot else None), salts
+    salt = F.pmod(F.xxhash64("dst"), F.lit(salts)).cast("int")
+    return (edges.filter(F.col("outbound") <= hot_degree).drop("outbound"),
+            edges.filter(F.col("outbound") > hot_degree).drop("outbound").withColumn("salt", salt))
 
 
 def pagerank_init(urls: DataFrame, n: int) -> DataFrame:
@@ -91,18 +83,23 @@ def pagerank_init(urls: DataFrame, n: int) -> DataFrame:
 
 def pagerank_step(ranks: DataFrame, edges: DataFrame, n: int, d: float,
                   hot: Optional[DataFrame] = None, salts: int = SALTS) -> DataFrame:
-    """One node-dropping step: rank of every destination reached from ``ranks``."""
-    if hot is None:
-        keyed = ranks.withColumn("salt", F.lit(0))
-    else:
-        keyed = (ranks.join(F.broadcast(hot).withColumnRenamed("src", "url_id"), "url_id", "left")
-                 .withColumn("salt", F.explode(F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                                               .otherwise(F.array(F.lit(0)))))
-                 .drop("hot"))
-    contrib = (keyed.join(edges, (keyed.url_id == edges.src) & (keyed.salt == edges.salt))
-               .groupBy(F.col("dst").alias("url_id"))
-               .agg(F.sum(F.col("rank") * F.col("weight")).alias("s")))
-    return contrib.select("url_id", (F.lit((1.0 - d) / n) + F.lit(d) * F.col("s")).alias("rank"))
+    """One node-dropping step: rank of every destination reached from ``ranks``.
+
+    Ordinary edges join by source alone, as they are partitioned. The ranks of ``hot`` sources
+    are replicated once per salt.
+    """
+    def parts(joined: DataFrame) -> DataFrame:
+        return (joined.groupBy(F.col("dst").alias("url_id"))
+                .agg(F.sum(F.col("rank") * F.col("weight")).alias("s")))
+
+    sums = parts(ranks.join(edges, ranks.url_id == edges.src))
+    if hot is not None:
+        sources = hot.select(F.col("src").alias("url_id")).distinct()
+        spread = (ranks.join(sources, "url_id", "left_semi")
+                  .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
+        found = parts(spread.join(hot, (spread.url_id == hot.src) & (spread.salt == hot.salt)))
+        sums = sums.unionByName(found).groupBy("url_id").agg(F.sum("s").alias("s"))
+    return sums.select("url_id", (F.lit((1.0 - d) / n) + F.lit(d) * F.col("s")).alias("rank"))
 
 
 def pagerank_delta(new: DataFrame, old: DataFrame) -> Optional[float]:
@@ -144,17 +141,18 @@ def pagerank(state: CrawlState, d: float = DAMPING, epsilon: float = EPSILON,
     # partitioning, so no step shuffles the edges again; only the rank vector
     # and the per-destination partial sums move.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges, hot, salts = weighted_edges(state, hot_degree)
-    edges = (edges.checkpoint(eager=True)
-             .repartition(parts, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK))
+    edges, hot = split_hot(weighted_edges(state).checkpoint(eager=True), hot_degree)
+    edges = edges.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     edges.count()
+    hot = hot.repartition(parts, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+    hot_edges = hot if hot.count() else None
     current = pagerank_init(state.urls, n).checkpoint(eager=True)
     delta: Optional[float] = 1.0
     iterations = 0
     trace = []
     cached = []
     while delta is not None and delta >= epsilon and iterations < max_iterations:
-        new = pagerank_step(current, edges, n, d, hot, salts)
+        new = pagerank_step(current, edges, n, d, hot_edges)
         if (iterations + 1) % checkpoint_every == 0:
             new = new.checkpoint(eager=True)
         else:
@@ -172,6 +170,7 @@ def pagerank(state: CrawlState, d: float = DAMPING, epsilon: float = EPSILON,
     for df in cached:
         df.unpersist()
     edges.unpersist()
+    hot.unpersist()
     return PageRankRun(final, n, iterations, delta, trace)
 
 
@@ -198,9 +197,8 @@ def run_statistics(spark: SparkSession, run: PageRankRun) -> DataFrame:
 
 
 def rank_key():
-    """Rank for ordering: equal ranks can differ in their last bits with the order
-    of summation, so ties are decided on the rank rounded to 15 places."""
-    return F.round("rank", 15)
+    """Rank for ordering, without the differences that the order of summation makes."""
+    return significant(F.col("rank"))
 
 
 def top_ranked(ranks: DataFrame, urls: DataFrame, k: int = 10,
@@ -216,5 +214,5 @@ def top_ranked(ranks: DataFrame, urls: DataFrame, k: int = 10,
     w = Window.orderBy(F.desc(rank_key()), F.asc("url_id"))
     best = best.withColumn("position", F.row_number().over(w).cast("int"))
     names = urls.select(F.col("id").alias("url_id"), "url")
-    return (F.broadcast(best).join(names, "url_id", "left")
-            .select("position", "url_id", "url", "rank"))
+    found = names.join(F.broadcast(best.select("url_id")), "url_id", "left_semi")
+    return best.join(found, "url_id", "left").select("position", "url_id", "url", "rank")

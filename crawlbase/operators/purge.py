@@ -11,12 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from crawlbase.schema import PURGE_THRESHOLD
+from crawlbase.session import checkpoint_root
 from crawlbase.state import CrawlState
 
 
 def cascade_delete(state: CrawlState, ids: DataFrame) -> CrawlState:
-    """Remove URLs ``ids`` (column ``id``) and every row that refers to them."""
-    dead = ids.select("id").filter(F.col("id").isNotNull()).distinct()
+    """Remove URLs ``ids`` (column ``id``) and every row that refers to them.
+
+    The next unused id is settled before anything goes, so no purged id is given out again. The
+    ids are written once to the checkpoint folder, as every table is cut with them.
+    """
+    next_id = state.resolve_next_id()
+    checkpoint_root(ids.sparkSession)
+    dead = ids.select("id").filter(F.col("id").isNotNull()).distinct().checkpoint(eager=True)
 
     def drop(df, col):
         return df.join(dead.withColumnRenamed("id", col), col, "left_anti").select(df.columns)
@@ -25,7 +32,8 @@ def cascade_delete(state: CrawlState, ids: DataFrame) -> CrawlState:
     redirects = drop(drop(state.redirects, "source_url_id"), "destination_url_id")
     urls = detach_canonical(drop(state.urls, "id"), dead)
     return state.with_tables(urls=urls, links=links, redirects=redirects,
-                             pages=drop(state.pages, "url_id"), ranks=drop(state.ranks, "url_id"))
+                             pages=drop(state.pages, "url_id"), ranks=drop(state.ranks, "url_id"),
+                             next_id=next_id)
 
 
 def detach_canonical(urls: DataFrame, dead: DataFrame) -> DataFrame:

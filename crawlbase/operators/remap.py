@@ -35,7 +35,14 @@ def remap_guard_violations(state: CrawlState, mapping: DataFrame) -> DataFrame:
 
 
 def remap_url_ids(state: CrawlState, mapping: DataFrame, check: bool = True) -> CrawlState:
-    """Apply ``(old_id, new_id)`` to URL ids, links, pages and ranks, all or nothing."""
+    """Apply ``(old_id, new_id)`` to URL ids, links, pages and ranks, all or nothing.
+
+    Two URLs never move to one id, and ids given out later start above every new one.
+    """
+    new_ids = mapping.agg(F.count("new_id").alias("n"), F.count_distinct("new_id").alias("kinds"),
+                          F.max("new_id").alias("highest")).first()
+    if new_ids["n"] > new_ids["kinds"]:
+        raise RemapRefused("the mapping moves two URLs to the same id")
     if check and remap_guard_violations(state, mapping).limit(1).count() > 0:
         raise RemapRefused("an id change is used by a redirect or canonical pointer, "
                            "or its new id is taken")
@@ -50,13 +57,8 @@ def remap_url_ids(state: CrawlState, mapping: DataFrame, check: bool = True) ->
         urls=move(state.urls, "id"),
         links=move(move(state.links, "source_url_id"), "destination_url_id"),
         pages=move(state.pages, "url_id"),
-        ranks=move(state.ranks, "url_id"))
-
-
-def mapping_by_modulus(urls: DataFrame, modulus: int, remainder: int, shift: int) -> DataFrame:
-    """``(old_id, new_id)`` moving every id with ``id % modulus == remainder`` by ``shift``."""
-    return (urls.filter(F.pmod(F.col("id"), F.lit(modulus)) == remainder)
-            .select(F.col("id").alias("old_id"), (F.col("id") + F.lit(shift)).alias("new_id")))
+        ranks=move(state.ranks, "url_id"),
+        next_id=max(state.resolve_next_id(), (new_ids["highest"] or 0) + 1))
 
 
 def movable(state: CrawlState, mapping: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from crawlbase.functions.rules import significant
 from crawlbase.functions.text import tokens
 
 FIELDS = ("title", "description", "content")
@@ -120,7 +121,5 @@ def bm25_search(pages: DataFrame, queries: DataFrame, k: int = 10,
                 fields: Sequence[str] = FIELDS) -> DataFrame:
     """``(query_id, position, url_id, score)``: the ``k`` best pages per query, ties by id."""
     scores = bm25_scores(pages, queries, fields)
-    # Scores equal in exact arithmetic can differ in the last bits with the
-    # order of summation, so ties are decided on the score rounded to 9 places.
-    return top_k_per_query(scores, k, F.desc(F.round("score", 9)), F.asc("url_id")) \
+    return top_k_per_query(scores, k, F.desc(significant(F.col("score"))), F.asc("url_id")) \
         .select("query_id", "position", "url_id", "score")

@@ -35,6 +35,14 @@ def persist_state(state: CrawlState, kind: str) -> CrawlState:
     return tables.write_state(state, new_output_dir(state.urls.sparkSession, kind))
 
 
+def persist_ranks(state: CrawlState) -> CrawlState:
+    """Write the rank table alone to a new folder; the other tables stay where they are."""
+    spark = state.urls.sparkSession
+    written = new_output_dir(spark, "ranks")
+    state.ranks.sortWithinPartitions("url_id").write.parquet(written)
+    return state.with_tables(ranks=spark.read.schema(state.ranks.schema).parquet(written))
+
+
 def name_ids(df: DataFrame, urls: DataFrame, id_col: str, url_col: str) -> DataFrame:
     """Add ``url_col``: the URL string of ``id_col``, NULL when no URL row has that id."""
     names = urls.select(F.col("id").alias("_nid"), F.col("url").alias(url_col))

@@ -19,6 +19,7 @@ from crawlbase.operators import lookups as L
 from crawlbase.operators import pagerank as PR
 from crawlbase.operators import purge as P
 from crawlbase.operators import search as S
+from crawlbase.functions.rules import significant
 from crawlbase.operators.ingest import ingest_records
 from crawlbase.plans import common as C
 from crawlbase.sources import payloads as J
@@ -104,8 +105,7 @@ def url_redirect_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def _published(state: CrawlState, **params) -> tuple:
     run = PR.pagerank(state, **params)
-    published = C.persist_state(publish_page_rank(state, run.ranks), "ranked")
-    return run, published
+    return run, C.persist_ranks(publish_page_rank(state, run.ranks))
 
 
 def pagerank_publish(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,7 +299,7 @@ def crawl_then_search(spark: SparkSession, folder: str) -> DataFrame:
     state = ingested_state(spark, folder)
     scores = S.bm25_scores(state.pages, C.search_queries(spark, folder))
     named = C.name_ids(scores, state.urls, "url_id", "url")
-    top = S.top_k_per_query(named, 10, F.desc(F.round("score", 9)), F.asc_nulls_last("url"),
+    top = S.top_k_per_query(named, 10, F.desc(significant(F.col("score"))), F.asc_nulls_last("url"),
                             F.asc("url_id"))
     return top.select("query_id", "position", "url", "score")
 
@@ -343,6 +343,12 @@ def purge_then_rank(spark: SparkSession, folder: str) -> DataFrame:
     return state.ranks
 
 
+def published_ranks_after_purge(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranks published before a purge that survive it, unchanged."""
+    _, state = _published(C.snapshot(spark, folder))
+    return C.persist_ranks(P.purge_failed_urls(state, C.failures(spark, folder))).ranks
+
+
 def purge_then_search(spark: SparkSession, folder: str) -> DataFrame:
     """Every search query answered over the pages left after the purge."""
     state = purged_state(spark, folder)
@@ -421,6 +427,21 @@ def record_stream_ingest_urls(spark: SparkSession, folder: str) -> DataFrame:
     return C.url_table(_record_stream(spark, folder).final_state())
 
 
+def record_stream_ingest_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The link table after streaming the fetched batches in, as URL strings."""
+    return C.link_table(_record_stream(spark, folder).final_state())
+
+
+def record_stream_ingest_redirects(spark: SparkSession, folder: str) -> DataFrame:
+    """The redirect table after streaming the fetched batches in, as URL strings."""
+    return C.redirect_table(_record_stream(spark, folder).final_state())
+
+
+def record_stream_ingest_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The page table after streaming the fetched batches in."""
+    return C.page_table(_record_stream(spark, folder).final_state())
+
+
 def payload_stream_urls(spark: SparkSession, folder: str) -> DataFrame:
     """The URL table after streaming the raw JSON payloads into the snapshot."""
     return C.url_table(_payload_stream(spark, folder).final_state())
@@ -486,6 +507,21 @@ def crawl_timeline_replay_urls(spark: SparkSession, folder: str) -> DataFrame:
     return C.url_table(replayed_state(spark, folder))
 
 
+def crawl_timeline_replay_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The link table after the replay, as URL strings."""
+    return C.link_table(replayed_state(spark, folder))
+
+
+def crawl_timeline_replay_redirects(spark: SparkSession, folder: str) -> DataFrame:
+    """The redirect table after the replay, as URL strings."""
+    return C.redirect_table(replayed_state(spark, folder))
+
+
+def crawl_timeline_replay_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The page table after the replay."""
+    return C.page_table(replayed_state(spark, folder))
+
+
 def crawl_timeline_replay_rank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of the replayed state, published as the whole new rank table."""
     _, published = _published(replayed_state(spark, folder))

@@ -18,6 +18,6 @@ s AS (SELECT q.query_id, p.url_id,
       WHERE p.field IN ('content')
       GROUP BY q.query_id, p.url_id),
 r AS (SELECT query_id, url_id, score,
-             row_number() OVER (PARTITION BY query_id ORDER BY round(score, 9) DESC, url_id) AS position
+             row_number() OVER (PARTITION BY query_id ORDER BY CAST(format('{:.11e}', score) AS DOUBLE) DESC, url_id) AS position
       FROM s)
 SELECT query_id, position::INTEGER AS position, url_id, score FROM r WHERE position <= 10
