@@ -90,4 +90,5 @@ def fit_in_one_task(rows: DataFrame, fit: Callable[[list[tuple]], object]) -> ob
         found.sort(key=lambda row: row[0])
         yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(fit(found))]})
 
-    return pickle.loads(rows.repartition(1).mapInArrow(run, "model binary").first()["model"])
+    fitted = rows.repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else fit([])
