@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -210,6 +211,12 @@ class Coder:
         return b"".join(map(self.spelled.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def coder_of(model: bytes) -> Coder:
+    """The worker's coder for this model, whose remembered words serve later tasks too."""
+    return Coder(model)
+
+
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """``(doc_id, n_tokens, ids, restored)`` for every row of ``(doc_id, text)``.
 
@@ -219,7 +226,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        coder = Coder(shared.value)
+        coder = coder_of(shared.value)
         for batch in slices(batches):
             texts = texts_of(batch)
             found = [np.frombuffer(ids, np.int32) for ids in coder.encode(texts)]
