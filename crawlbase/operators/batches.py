@@ -21,6 +21,15 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["batch_id", "batch_pos"])
 
 
+def checked_records(records: DataFrame) -> DataFrame:
+    """``(batch_id, batch_pos, submitted_at, url, reason)``, one row per distinct record.
+
+    Rules are checked before copies are dropped, so page text never enters the shuffle.
+    """
+    return distinct_records(with_reason(records)
+                            .select("batch_id", "batch_pos", "submitted_at", "url", "reason"))
+
+
 def with_reason(records: DataFrame, links_not_array: str = None) -> DataFrame:
     """``records`` plus ``reason``: the first validity rule broken, NULL if valid."""
     return records.withColumn("reason", invalid_reason(
@@ -31,9 +40,8 @@ def with_reason(records: DataFrame, links_not_array: str = None) -> DataFrame:
 
 def validate_records(records: DataFrame) -> DataFrame:
     """``(batch_id, batch_pos, valid, reason)`` per distinct record."""
-    checked = with_reason(distinct_records(records))
-    return checked.select("batch_id", "batch_pos", F.col("reason").isNull().alias("valid"),
-                          "reason")
+    return checked_records(records).select("batch_id", "batch_pos", F.col("reason").isNull().alias("valid"),
+                                           "reason")
 
 
 def validate_batch(rows: DataFrame):
@@ -80,8 +88,7 @@ def dedupe_winners(records: DataFrame) -> DataFrame:
 
 def batch_audit(records: DataFrame) -> DataFrame:
     """Per batch: arrival time, size, distinct URLs, whether it applies, and its turn."""
-    checked = with_reason(distinct_records(records))
-    per_batch = checked.groupBy("batch_id").agg(
+    per_batch = checked_records(records).groupBy("batch_id").agg(
         F.min("submitted_at").alias("submitted_at"),
         F.count("*").alias("records"),
         F.count_distinct("url").alias("distinct_urls"),
@@ -109,7 +116,7 @@ def with_apply_order(batches: DataFrame) -> DataFrame:
 
 def refused_records(records: DataFrame) -> DataFrame:
     """Every distinct record of a refused batch, with its reason (NULL if it was fine)."""
-    checked = with_reason(distinct_records(records))
+    checked = checked_records(records)
     bad = batch_validity(checked).filter(~F.col("applied")).select("batch_id")
     return checked.join(bad, "batch_id", "left_semi").select("batch_id", "batch_pos", "url", "reason")
 

@@ -27,9 +27,11 @@ def resolution_map(urls: DataFrame, redirects: DataFrame) -> DataFrame:
                     F.lit(True).alias("known"))
     r = redirects.select(F.col("source_url_id").alias("url_id"),
                          F.col("destination_url_id").alias("target"))
-    target_canon = urls.select(F.col("id").alias("target"),
-                               F.col("canonical_url_id").alias("target_canon"))
-    ids = u.join(r, "url_id", "full_outer").join(target_canon, "target", "left")
+    target_canon = (urls.filter(F.col("canonical_url_id").isNotNull())
+                    .select(F.col("id").alias("target"), F.col("canonical_url_id").alias("target_canon")))
+    # Redirects find their target's canonical first: most URLs have no redirect, and would
+    # all meet in one task if they were joined on its target.
+    ids = u.join(r.join(target_canon, "target", "left"), "url_id", "full_outer")
     return ids.select(
         "url_id",
         F.coalesce("canon", "url_id").alias("as_source_id"),

@@ -30,6 +30,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from crawlbase.functions.ids import number_new_urls
+from crawlbase.functions.joins import left_join_optional
 from crawlbase.operators.batches import applied_winners
 from crawlbase.state import CrawlState
 
@@ -114,7 +115,7 @@ def merge_urls(state: CrawlState, changes: DataFrame, url_ids) -> DataFrame:
         F.col("last_fetch").isNotNull().alias("fetched"),
         F.col("last_fetch.canonical_url").alias("declared"))
     canon_ids = ids.select(F.col("url").alias("declared"), F.col("id").alias("declared_id"))
-    changes = changes.join(canon_ids, "declared", "left")
+    changes = left_join_optional(changes, canon_ids, "declared", dealt_by="url")
     touched = F.col("touched_at").isNotNull()
     return (every.join(changes, "url", "left").select(
         "id", "url",

@@ -1,106 +1,104 @@
 """Constraint checks: keys, references, NOT NULL columns and length limits.
 
 Parquet enforces no keys, so these checks count what a relational store would
-have refused. Every check is an aggregate or an anti-join on one column, never
-an ``OR`` join, and all of them are unioned into one small result.
+have refused. Keys are one aggregate each; all references are looked up in one
+anti-join, and all row-level checks of a table share one scan.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from typing import List
+from typing import Dict, List
 
 from pyspark.sql import Column, DataFrame, functions as F
 
 from crawlbase.schema import MAX_URL_LENGTH
 from crawlbase.state import CrawlState
 
+REFERENCES = {
+    "links": ["source_url_id", "destination_url_id"],
+    "redirects": ["source_url_id", "destination_url_id"],
+    "pages": ["url_id"],
+    "urls": ["canonical_url_id"],
+}
+
+
+def _counts(df: DataFrame, counted: Dict[str, Column]) -> DataFrame:
+    """``(constraint_name, violations)``: one row per aggregate of ``counted``, all in one scan."""
+    row = df.agg(*[F.coalesce(count, F.lit(0)).cast("long").alias(f"c{i}")
+                   for i, count in enumerate(counted.values())])
+    pairs = [F.struct(F.lit(name).alias("constraint_name"), F.col(f"c{i}").alias("violations"))
+             for i, name in enumerate(counted)]
+    return row.select(F.inline(F.array(*pairs)))
+
 
 def _key_violations(df: DataFrame, cols: List[str], name: str) -> DataFrame:
     """Rows with a NULL key part, or whose key another row shares."""
     null_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-    grouped = (df.filter(~null_key).groupBy(*cols).agg(F.count("*").alias("n"))
-               .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("v")))
-    nulls = df.agg(F.count_if(null_key).alias("v"))
-    return grouped.unionByName(nulls).agg(F.sum("v").alias("violations")) \
-        .select(F.lit(name).alias("constraint_name"), F.col("violations").cast("long"))
+    grouped = df.groupBy(*cols).agg(F.count("*").alias("n"))
+    return _counts(grouped, {name: F.sum(F.when(null_key | (F.col("n") > 1), F.col("n")))})
 
 
-def _fk_violations(df: DataFrame, col: str, ids: DataFrame, name: str) -> DataFrame:
-    refs = df.select(F.col(col).alias("id")).filter(F.col("id").isNotNull())
-    missing = refs.join(ids, "id", "left_anti")
-    return missing.agg(F.count("*").alias("violations")).select(
-        F.lit(name).alias("constraint_name"), F.col("violations").cast("long"))
+def _missing_references(state: CrawlState) -> DataFrame:
+    """``(table, column, row_id, other_id, id)`` of every non-NULL reference that names no URL row."""
+    ids = state.urls.select("id").filter(F.col("id").isNotNull()).distinct()
+    none = F.lit(None).cast("long")
+    row_ids = {"links": ("source_url_id", "destination_url_id"), "redirects": ("source_url_id", None),
+               "pages": ("url_id", None), "urls": ("id", None)}
 
+    def references(table: str, columns: List[str]) -> DataFrame:
+        row_id, other_id = row_ids[table]
+        each = [F.struct(F.lit(column).alias("column"), F.col(column).cast("long").alias("id"))
+                for column in columns]
+        return (getattr(state, table)
+                .select(F.lit(table).alias("table"), F.col(row_id).cast("long").alias("row_id"),
+                        (F.col(other_id).cast("long") if other_id else none).alias("other_id"),
+                        F.inline(F.array(*each)))
+                .filter(F.col("id").isNotNull()))
 
-def _count_if(df: DataFrame, pairs: List[tuple]) -> List[DataFrame]:
-    """One single-pass aggregate per table for all its row-level checks."""
-    row = df.agg(*[F.count_if(cond).alias(f"c{i}") for i, (_, cond) in enumerate(pairs)])
-    return [row.select(F.lit(name).alias("constraint_name"),
-                       F.col(f"c{i}").cast("long").alias("violations"))
-            for i, (name, _) in enumerate(pairs)]
+    every = reduce(DataFrame.unionByName, [references(*item) for item in REFERENCES.items()])
+    return every.join(ids, "id", "left_anti")
 
 
 def _too_long(col: str) -> Column:
-    return F.coalesce(F.length(col) > MAX_URL_LENGTH, F.lit(False))
+    return F.count_if(F.length(col) > MAX_URL_LENGTH)
+
+
+def _null(col: str) -> Column:
+    return F.count_if(F.col(col).isNull())
 
 
 def constraint_violations(state: CrawlState, prefix: str = "crawl_") -> DataFrame:
     """One row per constraint with the number of rows that breach it, 0 included."""
-    u, l, r, p = state.urls, state.links, state.redirects, state.pages
-    ids = u.select("id").filter(F.col("id").isNotNull()).distinct()
-    t = lambda name: prefix + name
-    parts = [
-        _key_violations(u, ["id"], f"{t('urls')}.id:pk"),
-        _key_violations(u, ["url"], f"{t('urls')}.url:unique"),
-        _key_violations(l, ["source_url_id", "destination_url_id"],
-                        f"{t('links')}.source_url_id,destination_url_id:pk"),
-        _key_violations(r, ["source_url_id"], f"{t('redirects')}.source_url_id:pk"),
-        _key_violations(p, ["url_id"], f"{t('pages')}.url_id:pk"),
-        _fk_violations(l, "source_url_id", ids, f"{t('links')}.source_url_id:fk"),
-        _fk_violations(l, "destination_url_id", ids, f"{t('links')}.destination_url_id:fk"),
-        _fk_violations(r, "source_url_id", ids, f"{t('redirects')}.source_url_id:fk"),
-        _fk_violations(r, "destination_url_id", ids, f"{t('redirects')}.destination_url_id:fk"),
-        _fk_violations(p, "url_id", ids, f"{t('pages')}.url_id:fk"),
-        _fk_violations(u, "canonical_url_id", ids, f"{t('urls')}.canonical_url_id:fk"),
-    ]
-    parts += _count_if(u, [
-        (f"{t('urls')}.failed_tries:not_null", F.col("failed_tries").isNull()),
-        (f"{t('urls')}.queued:not_null", F.col("queued").isNull()),
-        (f"{t('urls')}.created_at:not_null", F.col("created_at").isNull()),
-        (f"{t('urls')}.url:max_len", _too_long("url")),
-    ])
-    parts += _count_if(r, [
-        (f"{t('redirects')}.redirect_type:not_null", F.col("redirect_type").isNull()),
-        (f"{t('redirects')}.created_at:not_null", F.col("created_at").isNull()),
-    ])
-    parts += _count_if(p, [
-        (f"{t('pages')}.content:not_null", F.col("content").isNull()),
-        (f"{t('pages')}.created_at:not_null", F.col("created_at").isNull()),
-        (f"{t('pages')}.icon:max_len", _too_long("icon")),
+    urls, links, redirects, pages = (prefix + name for name in ("urls", "links", "redirects", "pages"))
+    references = {f"{prefix}{table}.{column}:fk":
+                  F.count_if((F.col("table") == table) & (F.col("column") == column))
+                  for table, columns in REFERENCES.items() for column in columns}
+    return reduce(DataFrame.unionByName, [
+        _key_violations(state.urls, ["id"], f"{urls}.id:pk"),
+        _key_violations(state.urls, ["url"], f"{urls}.url:unique"),
+        _key_violations(state.links, ["source_url_id", "destination_url_id"],
+                        f"{links}.source_url_id,destination_url_id:pk"),
+        _key_violations(state.redirects, ["source_url_id"], f"{redirects}.source_url_id:pk"),
+        _key_violations(state.pages, ["url_id"], f"{pages}.url_id:pk"),
+        _counts(_missing_references(state), references),
+        _counts(state.urls, {
+            f"{urls}.failed_tries:not_null": _null("failed_tries"),
+            f"{urls}.queued:not_null": _null("queued"),
+            f"{urls}.created_at:not_null": _null("created_at"),
+            f"{urls}.url:max_len": _too_long("url")}),
+        _counts(state.redirects, {
+            f"{redirects}.redirect_type:not_null": _null("redirect_type"),
+            f"{redirects}.created_at:not_null": _null("created_at")}),
+        _counts(state.pages, {
+            f"{pages}.content:not_null": _null("content"),
+            f"{pages}.created_at:not_null": _null("created_at"),
+            f"{pages}.icon:max_len": _too_long("icon")}),
     ])
-    return reduce(DataFrame.unionByName, parts)
 
 
 def dangling_references(state: CrawlState, prefix: str = "crawl_") -> DataFrame:
     """Every row and reference column whose non-NULL id names no URL row."""
-    ids = state.urls.select("id").filter(F.col("id").isNotNull()).distinct()
-
-    def check(df, table, column, row_id, other_id):
-        refs = df.select(F.lit(prefix + table).alias("table_name"),
-                         F.lit(column).alias("column_name"),
-                         F.col(row_id).cast("long").alias("row_id"),
-                         (F.col(other_id) if other_id else F.lit(None)).cast("long").alias("other_id"),
-                         F.col(column).alias("id")).filter(F.col("id").isNotNull())
-        return refs.join(ids, "id", "left_anti").withColumnRenamed("id", "missing_id")
-
-    parts = [
-        check(state.links, "links", "source_url_id", "source_url_id", "destination_url_id"),
-        check(state.links, "links", "destination_url_id", "source_url_id", "destination_url_id"),
-        check(state.redirects, "redirects", "source_url_id", "source_url_id", None),
-        check(state.redirects, "redirects", "destination_url_id", "source_url_id", None),
-        check(state.pages, "pages", "url_id", "url_id", None),
-        check(state.urls, "urls", "canonical_url_id", "id", None),
-    ]
-    return reduce(DataFrame.unionByName, parts).select(
-        "table_name", "column_name", "row_id", "other_id", F.col("missing_id").cast("long"))
+    return _missing_references(state).select(
+        F.concat(F.lit(prefix), "table").alias("table_name"), F.col("column").alias("column_name"),
+        "row_id", "other_id", F.col("id").alias("missing_id"))

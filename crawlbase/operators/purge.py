@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from crawlbase.functions.joins import left_join_optional
 from crawlbase.schema import PURGE_THRESHOLD
 from crawlbase.session import checkpoint_root
 from crawlbase.state import CrawlState
@@ -40,7 +41,7 @@ def detach_canonical(urls: DataFrame, dead: DataFrame) -> DataFrame:
     """Aliases of deleted URLs survive with a NULL canonical pointer."""
     gone = dead.select(F.col("id").alias("canonical_url_id"), F.lit(True).alias("_gone"))
     cols = urls.columns
-    return (urls.join(gone, "canonical_url_id", "left")
+    return (left_join_optional(urls, gone, "canonical_url_id", dealt_by="id")
             .withColumn("canonical_url_id",
                         F.when(F.col("_gone"), F.lit(None).cast("long"))
                         .otherwise(F.col("canonical_url_id")))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from crawlbase.functions.ids import number_new_urls
 from crawlbase.operators.batches import applied_winners
+from crawlbase.operators.purge import detach_canonical
 from crawlbase.schema import PURGE_THRESHOLD
 from crawlbase.state import CrawlState
 
@@ -133,7 +134,7 @@ def replay(state: CrawlState, records: DataFrame, reports: DataFrame,
     fetch_rows = w.select("url", "E", "canonical_url")
     declared = (incs.filter(F.col("alive") & F.col("last_fetch").isNotNull())
                 .select("url", "id", F.col("last_fetch").alias("E"))
-                .join(fetch_rows, ["url", "E"]))
+                .join(fetch_rows.filter(F.col("canonical_url").isNotNull()), ["url", "E"]))
     declared = (declared.join(at_batch.select(F.col("url").alias("canonical_url"), "E",
                                               F.col("id").alias("declared_id")),
                               ["canonical_url", "E"], "left")
@@ -160,11 +161,7 @@ def replay(state: CrawlState, records: DataFrame, reports: DataFrame,
         F.when(F.col("last_fetch").isNotNull(), F.col("declared_id"))
         .otherwise(F.when(snap_incarnation, F.col("s_canon"))).alias("canonical_url_id"))
     urls = untouched.unionByName(urls_now)
-    gone = dead.select(F.col("id").alias("canonical_url_id"), F.lit(True).alias("_gone"))
-    urls = (urls.join(gone, "canonical_url_id", "left")
-            .withColumn("canonical_url_id", F.when(F.col("_gone"), F.lit(None).cast("long"))
-                        .otherwise(F.col("canonical_url_id")))
-            .select(snap.columns))
+    urls = detach_canonical(urls, dead).select(snap.columns)
 
     # --- links -------------------------------------------------------------------------
     last_fetch = (alive.filter("last_fetch is not null")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from crawlbase.functions.joins import left_join_optional
 from crawlbase.operators.graph import resolved_links
 from crawlbase.sources import tables
 from crawlbase.session import new_output_dir
@@ -52,7 +53,8 @@ def name_ids(df: DataFrame, urls: DataFrame, id_col: str, url_col: str) -> DataF
 def url_table(state: CrawlState) -> DataFrame:
     """The URL table with its canonical pointer shown as the URL it names."""
     u = state.urls
-    return name_ids(u, u, "canonical_url_id", "canonical_url").select(
+    names = u.select(F.col("id").alias("canonical_url_id"), F.col("url").alias("canonical_url"))
+    return left_join_optional(u, names, "canonical_url_id", dealt_by="id").select(
         "id", "url", "failed_tries", "last_crawled_at", "queued", "created_at", "canonical_url")
 
 
