@@ -75,10 +75,11 @@ def _fit(rows: list[tuple]) -> dict:
 def fit(docs: DataFrame) -> dict:
     """Learn from ``(doc_id, text, lang)``, using up to ``SAMPLE_PER_LANGUAGE`` rows of each language.
 
-    Rows with a null in any of the three columns, or with an empty text, are not used.
+    Rows with a null in any of the three columns, or with an empty text, are not used. The rows
+    are chosen by id and language alone, so texts are read only once.
     """
-    known = docs.select("doc_id", "text", "lang").where("doc_id is not null and lang is not null and length(text) > 0")
-    chosen = sample_per_class(known, "lang", SAMPLE_PER_LANGUAGE).select("doc_id")
+    chosen = sample_per_class(docs, "lang", SAMPLE_PER_LANGUAGE).select("doc_id")
+    known = docs.select("doc_id", "text", "lang").where("lang is not null and length(text) > 0")
     return fit_in_one_task(known.join(F.broadcast(chosen), "doc_id", "left_semi"), _fit)
 
 

@@ -71,12 +71,19 @@ def sample_per_class(labelled: DataFrame, label: str, per_class: int) -> DataFra
 
     Takes and returns ``(doc_id, <label>)``. The size is bounded by the number of
     labels, whatever the number of rows, so the result may be broadcast.
+
+    The ids with the smallest hashes are taken. As hashes are spread evenly, the size of a label
+    tells below which hash they lie, so only about twice as many rows as wanted are ever sorted.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    return (labelled.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
-            .select("doc_id", label)
-            .withColumn("_place", F.row_number().over(order))
-            .where(F.col("_place") <= per_class).drop("_place"))
+    known = (labelled.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
+             .select("doc_id", label, F.xxhash64("doc_id").alias("_hash")))
+    sizes = known.groupBy(label).agg(F.count("*").alias("_rows"))
+    place_in_range = F.col("_hash") / 2.0 ** 64 + 0.5
+    low = (known.join(F.broadcast(sizes), label)
+           .where(place_in_range * F.col("_rows") <= 2 * per_class + 100))
+    order = Window.partitionBy(label).orderBy("_hash", "doc_id")
+    return (low.withColumn("_place", F.row_number().over(order))
+            .where(F.col("_place") <= per_class).select("doc_id", label))
 
 
 def fit_in_one_task(rows: DataFrame, fit: Callable[[list[tuple]], object]) -> object:

@@ -19,6 +19,7 @@ from crawlbase.llm.near_duplicates import near_duplicates
 from crawlbase.llm.neighbours import nearest
 from crawlbase.llm.packing import best_fit, pack_documents
 from crawlbase.llm.sentencepiece_ids import BPE, TRAINER_SPEC, Coder, _fields, encode_documents
+from crawlbase.llm.text import sample_per_class
 from crawlbase.llm.tokens import byte_level_encoder, word_end_encoder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -246,3 +247,11 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     assert token_files.read_token_files(token_files.write_token_files(tokens, 50257, str(tmp_path / "files"))).count() == 0
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(warc.write_archives(pages, str(tmp_path / "warc"))).count() == 0
+
+
+def test_samples_are_bounded_and_whole_for_small_classes(spark):
+    rows = (spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 1000 == 0, "rare").otherwise("common").alias("kind"))
+            .union(spark.createDataFrame([(None, "rare"), (5, None)], "doc_id long, kind string")))
+    chosen = sample_per_class(rows, "kind", 50)
+    assert {row["kind"]: row["count"] for row in chosen.groupBy("kind").count().collect()} == {"rare": 30, "common": 50}
+    assert sorted(chosen.collect()) == sorted(sample_per_class(rows.repartition(7), "kind", 50).collect())
