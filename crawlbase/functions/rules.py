@@ -26,13 +26,13 @@ def redirect_type_int(text: Column) -> Column:
     return F.when(wide.between(INT_MIN, INT_MAX), wide.cast("int"))
 
 
-def significant(number: Column) -> Column:
-    """A number rounded to 12 significant digits, to order by.
+def significant(number: Column, digits: int = 12) -> Column:
+    """A number rounded to 12 significant digits, or as many as given, to order by.
 
     Sums that are equal in exact arithmetic can differ in their last digits with the order of
     summation; however small the numbers are, rounding this way only removes that difference.
     """
-    return F.format_string("%.11e", number).cast("double")
+    return F.when(number.isNotNull(), F.format_string(f"%.{digits - 1}e", number)).cast("double")
 
 
 def _too_long(c: Column) -> Column:

@@ -123,3 +123,34 @@ def bm25_search(pages: DataFrame, queries: DataFrame, k: int = 10,
     scores = bm25_scores(pages, queries, fields)
     return top_k_per_query(scores, k, F.desc(significant(F.col("score"))), F.asc("url_id")) \
         .select("query_id", "position", "url_id", "score")
+
+
+def pages_with_all_terms(pages: DataFrame, queries: DataFrame) -> DataFrame:
+    """``(query_id, url_id)`` for every page that holds all terms of a query, in whichever fields."""
+    words = F.array_distinct(F.concat(*[tokens(F.col(field)) for field in FIELDS]))
+    terms = query_terms(queries)
+    asked = terms.groupBy("query_id").agg(F.count("*").alias("asked"))
+    held = (pages.select("url_id", F.explode(words).alias("term")).join(terms, "term")
+            .groupBy("query_id", "url_id").agg(F.count("*").alias("held")))
+    return held.join(asked, "query_id").filter(F.col("held") == F.col("asked")).select("query_id", "url_id")
+
+
+def search_by_rank(pages: DataFrame, queries: DataFrame, ranks: DataFrame, urls: DataFrame,
+                   k: int = 10, ties_by_url: bool = False) -> DataFrame:
+    """``(query_id, position, url, title, rank)``: the ``k`` best-ranked pages holding all query terms.
+
+    Pages without a rank come last. Ranks equal to nine significant digits tie. Ties go to the smaller
+    id, or to the smaller URL string where ids differ from run to run; pages of unknown URLs then
+    follow the others.
+    """
+    names = urls.select(F.col("id").alias("url_id"), "url")
+    found = pages_with_all_terms(pages, queries).join(ranks, "url_id", "left")
+    order = [F.desc_nulls_last(significant(F.col("rank"), 9)), F.asc("url_id")]
+    if ties_by_url:
+        found = found.join(names, "url_id", "left")
+        order.insert(1, F.asc_nulls_last("url"))
+    top = top_k_per_query(found, k, *order)
+    if not ties_by_url:
+        top = top.join(names, "url_id", "left")
+    return (top.join(pages.select("url_id", "title"), "url_id")
+            .select("query_id", "position", "url", "title", "rank"))

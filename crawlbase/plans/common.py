@@ -76,11 +76,14 @@ def page_table(state: CrawlState) -> DataFrame:
     return named.select("url", "title", "description", "content", "icon", "metadata", "created_at")
 
 
-def rank_table(state: CrawlState, ranks: DataFrame) -> DataFrame:
-    """``(url, missing_id, rank)``: URL string, or the id when no URL row has it."""
+def rank_table(state: CrawlState, ranks: DataFrame, *columns: str) -> DataFrame:
+    """``(url, missing_id, rank)``: URL string, or the id when no URL row has it.
+
+    Other ``columns`` of ``ranks`` can be asked for in place of ``rank``.
+    """
     named = name_ids(ranks, state.urls, "url_id", "url")
     return named.select("url", F.when(F.col("url").isNull(), F.col("url_id")).alias("missing_id"),
-                        "rank")
+                        *(columns or ("rank",)))
 
 
 def state_counts(state: CrawlState) -> DataFrame:

@@ -18,10 +18,12 @@ from crawlbase.operators import integrity as I
 from crawlbase.operators import lookups as L
 from crawlbase.operators import pagerank as PR
 from crawlbase.operators import purge as P
+from crawlbase.operators import remap as R
 from crawlbase.operators import search as S
 from crawlbase.functions.rules import significant
 from crawlbase.operators.ingest import ingest_records
 from crawlbase.plans import common as C
+from crawlbase.session import new_output_dir
 from crawlbase.sources import payloads as J
 from crawlbase.sources.tables import publish_page_rank
 from crawlbase.state import CrawlState
@@ -188,7 +190,6 @@ def crawl_ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     The refused records are written to a quarantine table first.
     """
     refused = B.refused_records(C.records(spark, folder))
-    from crawlbase.session import new_output_dir
     path = new_output_dir(spark, "quarantine")
     refused.write.parquet(path)
     return spark.read.parquet(path)
@@ -294,6 +295,16 @@ def crawl_then_rank_stats(spark: SparkSession, folder: str) -> DataFrame:
                                         "rank_sum double, top_url string, top_rank double")
 
 
+def crawl_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every URL's published rank before all fetched batches are merged, and after."""
+    _, before = _published(C.snapshot(spark, folder))
+    merged = C.persist_state(ingest_records(before, C.records(spark, folder)), "ingested")
+    _, after = _published(merged)
+    changes = (before.ranks.withColumnRenamed("rank", "old_rank")
+               .join(after.ranks.withColumnRenamed("rank", "new_rank"), "url_id", "full"))
+    return C.rank_table(after, changes, "old_rank", "new_rank")
+
+
 def crawl_then_search(spark: SparkSession, folder: str) -> DataFrame:
     """Every search query answered over the pages of the merged state, ties by URL."""
     state = ingested_state(spark, folder)
@@ -389,6 +400,12 @@ def bm25_search_content_only(spark: SparkSession, folder: str) -> DataFrame:
                          fields=("content",))
 
 
+def search_by_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten pages of highest PageRank that hold all words of each search query."""
+    _, state = _published(C.snapshot(spark, folder))
+    return S.search_by_rank(state.pages, C.search_queries(spark, folder), state.ranks, state.urls)
+
+
 # ---------------------------------------------------------------- raw JSON payloads
 
 def parse_crawl_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -404,7 +421,6 @@ def validate_crawl_payloads(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 def _drain(spark: SparkSession, folder: str, kind: str, start, keys) -> "VersionedState":
-    from crawlbase.session import new_output_dir
     from crawlbase.streaming.ingest import VersionedState
     store = VersionedState(spark, new_output_dir(spark, kind), lambda: C.snapshot(spark, folder), keys)
     query = start(spark, folder, store)
@@ -528,6 +544,44 @@ def crawl_timeline_replay_rank(spark: SparkSession, folder: str) -> DataFrame:
     return C.rank_table(published, published.ranks)
 
 
+def refresh_then_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Search by rank after both page feeds and the failure reports are applied in time order.
+
+    Refused batches and payloads are written to quarantine first. At equal times batches go before
+    payloads, since payloads are numbered above all batches.
+    """
+    from crawlbase.operators.timeline import replay
+    records, payloads = C.records(spark, folder), J.distinct_payloads(C.payloads(spark, folder))
+    B.refused_records(records).write.parquet(new_output_dir(spark, "quarantine"))
+    J.refused_payloads(payloads).write.parquet(new_output_dir(spark, "quarantine"))
+    last_batch = records.agg(F.max("batch_id")).first()[0] or 0
+    first_payload = payloads.agg(F.min("payload_id")).first()[0] or 0
+    submitted = J.payload_records(payloads).withColumn(
+        "batch_id", F.col("batch_id") - F.lit(first_payload) + F.lit(last_batch + 1))
+    feeds = records.select(submitted.columns).unionByName(submitted)
+    state = C.persist_state(replay(C.snapshot(spark, folder), feeds, C.failures(spark, folder)), "refreshed")
+    _, state = _published(state)
+    return S.search_by_rank(state.pages, C.search_queries(spark, folder), state.ranks, state.urls,
+                            ties_by_url=True)
+
+
+# ---------------------------------------------------------------- maintenance
+
+def maintained_then_ingested(state: CrawlState, reports: DataFrame, moves: DataFrame,
+                             records: DataFrame) -> DataFrame:
+    """``(id, url, rank)`` after publishing ranks, purging, moving ids and merging batches, in this order.
+
+    ``moves`` holds the requested ``(old_id, new_id)``; only those of URLs that outlive the purge and
+    that no redirect or canonical pointer uses are carried out. Ranks stay as published.
+    """
+    _, state = _published(state)
+    state = C.persist_state(P.purge_failed_urls(state, reports), "purged")
+    moves = R.movable(state, moves.join(state.urls.select(F.col("id").alias("old_id")), "old_id", "left_semi"))
+    state = C.persist_state(R.remap_url_ids(state, moves), "remapped")
+    state = C.persist_state(ingest_records(state, records), "ingested")
+    return state.urls.join(state.ranks.withColumnRenamed("url_id", "id"), "id", "left").select("id", "url", "rank")
+
+
 # ---------------------------------------------------------------- alias chains
 
 def redirect_chains(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ which links nowhere; one failure report then purges a.
 import pytest
 
 from crawlbase import schema as S
+from crawlbase.plans import common as C
 from crawlbase.plans import queries as Q
 from tests.test_fixtures import T1, batch, make_state
 
@@ -18,7 +19,9 @@ def crawl(spark, tmp_path_factory):
     records = batch(spark, [{"url": "c", "content": "x", "links": ["a"]}, {"url": "e", "content": "y"}], T1, 1)
     tables = {"crawl_urls": state.urls, "crawl_links": state.links, "crawl_redirects": state.redirects,
               "crawl_pages": state.pages, "crawl_records": records,
-              "failure_reports": spark.createDataFrame([("a", 5, T1, "one")], S.FAILURES)}
+              "failure_reports": spark.createDataFrame([("a", 5, T1, "one")], S.FAILURES),
+              "crawl_payloads": spark.createDataFrame([], S.PAYLOADS),
+              "search_queries": spark.createDataFrame([(1, T1, "X x!")], S.QUERIES)}
     for name, table in tables.items():
         table.write.parquet(f"{folder}/{name}.parquet")
     return folder
@@ -54,3 +57,25 @@ def test_state_after_purge(spark, crawl):
     assert (counts["urls"], counts["links"], counts["resolved_edges"]) == (2, 1, 1)
     (left,) = Q.purge_then_rank(spark, crawl).collect()
     assert (left["url_id"], left["rank"]) == (3, pytest.approx(0.5))
+
+
+def test_rank_changes(spark, crawl):
+    changes = {row["url"]: (row["old_rank"], row["new_rank"]) for row in Q.crawl_rank_changes(spark, crawl).collect()}
+    assert changes == {url: (pytest.approx(1 / 3), pytest.approx(1 / 4)) for url in "abc"}
+
+
+def test_search_after_refresh(spark, crawl):
+    # The batch stores c and e, then the report purges a; only c holds the word.
+    found = Q.refresh_then_search(spark, crawl).collect()
+    assert [(row["query_id"], row["position"], row["url"]) for row in found] == [(1, 1, "c")]
+
+
+def test_ids_stay_unique_through_maintenance(spark, crawl):
+    moves = spark.createDataFrame([(1, 100), (2, 200)], "old_id long, new_id long")
+    state = C.snapshot(spark, crawl)
+    got = rows(Q.maintained_then_ingested(state, C.failures(spark, crawl), moves, C.records(spark, crawl)))
+    assert [(url, rank) for _, url, rank in sorted(got, key=lambda row: row[1])] == [
+        ("a", None), ("b", pytest.approx(1 / 3)), ("c", pytest.approx(1 / 3)), ("e", None)]
+    ids = {url: number for number, url, _ in got}
+    assert (ids["b"], ids["c"]) == (200, 3)
+    assert len(set(ids.values())) == 4 and min(ids["a"], ids["e"]) > 200
