@@ -1,7 +1,6 @@
-"""Token ids of whole texts, with the ids of frequent pieces remembered by each worker.
+"""Token ids of whole texts, equal to those of the tokenizers library.
 
-Both kinds of vocabulary split a text at white space before they merge symbols, so a piece
-between two spaces has the same ids wherever it stands, and most pieces recur.
+The merges are run by tiktoken, which does so several times faster from the same vocabulary.
 """
 
 from __future__ import annotations
@@ -11,30 +10,18 @@ import re
 from array import array
 from collections.abc import Callable
 
+import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-MAX_PIECES = 300_000
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|%$&*#]*)")
-
-
-class Remembered(dict):
-    """Results of a function by its argument; starts afresh when it grows too large."""
-
-    def __init__(self, function: Callable[[str], bytes]):
-        super().__init__()
-        self.function = function
-
-    def __missing__(self, key: str) -> bytes:
-        if len(self) >= MAX_PIECES:
-            self.clear()
-        value = self[key] = self.function(key)
-        return value
-
-
-class _SpaceRun(Exception):
-    """A piece ends in white space, so the split at the next space depends on what stands around it."""
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
+_BLANKS_IN_A_ROW = re.compile(r"\s\s")
+# Letters up to ÿ, digits, blanks and ASCII marks but the apostrophe, which can begin a piece of its own.
+_NOT_PLAIN = re.compile(r"[^ \n!-&(-~À-ÖØ-öø-ÿ]")
+_BLANK, _LETTER, _DIGIT, _MARK = range(4)
+_KINDS = np.full(256, _LETTER, np.uint8)
+_KINDS[:128] = [_LETTER if chr(k).isalpha() else _DIGIT if chr(k).isdigit() else _BLANK if chr(k).isspace() else _MARK
+                for k in range(128)]
 
 
 def _letters_for_bytes() -> dict[int, str]:
@@ -47,56 +34,67 @@ def _letters_for_bytes() -> dict[int, str]:
 def byte_level_encoder(definition: str) -> Callable[[str], bytes]:
     """From the JSON of a byte-level BPE tokenizer, a function from a text to its ids, 4 bytes each.
 
-    The ids are those of the tokenizers library without special tokens. The merges are run by
-    tiktoken, which does so several times faster from the same vocabulary.
+    The ids are those of the tokenizers library without special tokens. Only runs of white space
+    need a split pattern that looks ahead, which is much slower.
     """
     parsed = json.loads(definition)
     byte_of = {letter: byte for byte, letter in _letters_for_bytes().items()}
     special = {token["content"] for token in parsed["added_tokens"]}
     ranks = {bytes(byte_of[letter] for letter in token): rank
              for token, rank in parsed["model"]["vocab"].items() if token not in special}
-    coder = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-    def after_space(piece: str) -> bytes:
-        if not piece or piece[-1].isspace():
-            raise _SpaceRun
-        return array("I", coder.encode_ordinary(" " + piece)).tobytes()
-
-    known = Remembered(after_space)
+    single, runs = (tiktoken.Encoding("byte-level", pat_str=SPLIT + blanks, mergeable_ranks=ranks, special_tokens={})
+                    for blanks in (r"|\s", r"|\s+(?!\S)|\s+"))
 
     def encode(text: str) -> bytes:
-        first, *others = text.split(" ")
-        try:
-            if first and first[-1].isspace():
-                raise _SpaceRun
-            return array("I", coder.encode_ordinary(first)).tobytes() + b"".join(map(known.__getitem__, others))
-        except _SpaceRun:
-            return array("I", coder.encode_ordinary(text)).tobytes()
+        coder = runs if _BLANKS_IN_A_ROW.search(text) else single
+        return array("I", coder.encode_ordinary(text)).tobytes()
 
     return encode
 
 
+def _with_word_ends(text: str) -> str:
+    """A lower-case text as its words, digits and runs of marks, each followed by a zero byte, without white space."""
+    letters = np.frombuffer(f"{text} ".encode(), np.uint8)
+    kinds = _KINDS[letters]
+    ends = (kinds[:-1] != kinds[1:]) | (kinds[:-1] == _DIGIT)
+    kept = kinds[:-1] != _BLANK
+    ends = ends[kept]
+    spelled = np.zeros(len(ends) + np.count_nonzero(ends), np.uint8)
+    spelled[np.arange(len(ends)) + np.cumsum(ends) - ends] = letters[:-1][kept]
+    return spelled.tobytes().decode()
+
+
 def word_end_encoder(definition: str) -> Callable[[str], bytes]:
     """From the JSON of a lower-case BPE tokenizer with word ends, a function from a text to its ids, 4 bytes each.
 
-    The ids are those of the tokenizers library without special tokens.
+    The ids are those of the tokenizers library without special tokens. Plain text is merged by
+    tiktoken, with a zero byte for the end of a word: a last letter and its word end are one symbol
+    of the vocabulary, numbered before all merges, so they are joined first.
     """
     whole = Tokenizer.from_str(definition)
     whole.encode_special_tokens = True
-    merges = whole.model
-    letters = {byte: letter for byte, letter in _letters_for_bytes().items()}
-
-    def part_ids(part: str) -> bytes:
-        spelled = part.encode().decode("latin-1").translate(letters)
-        return array("I", [token.id for token in merges.tokenize(spelled)]).tobytes() if part else b""
+    parsed = json.loads(definition)
+    byte_of = {letter: byte for byte, letter in _letters_for_bytes().items()}
+    special = {token["content"] for token in parsed["added_tokens"]}
+    ranks = {bytes(byte_of[letter] for letter in token.removesuffix("</w>")) + b"\0" * token.endswith("</w>"): rank
+             for token, rank in parsed["model"]["vocab"].items() if token not in special}
+    coder = tiktoken.Encoding("word-end", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
 
-    parts = Remembered(part_ids)
+    def plain_ids(text: str) -> bytes:
+        if not text or text.isspace():
+            return b""
+        return array("I", coder.encode_ordinary(_with_word_ends(text.lower()))).tobytes()
 
-    def piece_ids(piece: str) -> bytes:
-        simple = _SIMPLE.fullmatch(piece)
-        if simple:
-            return parts[simple[1].lower()] + parts[simple[2]]
-        return array("I", whole.encode(piece, add_special_tokens=False).ids).tobytes()
+    def encode(text: str) -> bytes:
+        """Pieces with other characters are encoded apart from the plain text around them."""
+        ids, done = [], 0
+        while odd := _NOT_PLAIN.search(text, done):
+            start = max(text.rfind(" ", done, odd.start()) + 1, done)
+            end = text.find(" ", odd.end())
+            end = len(text) if end < 0 else end
+            odd_ids = whole.encode(text[start:end], add_special_tokens=False).ids
+            ids += [plain_ids(text[done:start]), array("I", odd_ids).tobytes()]
+            done = end
+        return b"".join(ids) + plain_ids(text[done:])
 
-    known = Remembered(piece_ids)
-    return lambda text: b"".join(map(known.__getitem__, text.split(" ")))
+    return encode
