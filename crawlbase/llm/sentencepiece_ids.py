@@ -95,7 +95,7 @@ class Coder:
 
     @staticmethod
     def _hash(name: str) -> np.uint64:
-        value = 0
+        value = int(_FACTOR)  # not zero, so that a zero character at the start changes the hash
         for letter in name:
             value = ((value ^ ord(letter)) * int(_FACTOR)) & (2**64 - 1)
             value ^= value >> 32
@@ -151,7 +151,7 @@ class Coder:
         piece, start = np.zeros((length + 1, count), np.int64), np.zeros((length + 1, count), np.int64)
         found = {}
         for begin in range(length):
-            value = np.zeros(count, np.uint64)
+            value = np.full(count, _FACTOR)
             for end in range(begin + 1, min(length, begin + self.longest) + 1):
                 value = (value ^ letters[:, end - 1]) * _FACTOR
                 value ^= value >> np.uint64(32)

@@ -24,7 +24,8 @@ from crawlbase.llm.tokens import byte_level_encoder, word_end_encoder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 ODD_TEXTS = ["", " ", "a", "two  spaces", " a \n b", "ends in space ", "it's\tréglé,\n\nça va?", "日本語 ok 🎉", "x" * 3000,
-             "Don't — stop!!! 12345 <|endoftext|> | $$$", "a b  c", "ÉCOLE ÇA İstanbul ΟΔΟΣ"]
+             "Don't — stop!!! 12345 <|endoftext|> | $$$", "a b  c", "ÉCOLE ÇA İstanbul ΟΔΟΣ",
+             "one2three 3.14%, naïve×2 don't\nможно, да 10÷5=2?", "nul\0inside e\u0301 end\u0085", "aaaaaaa ababab (a[b]) c++;\n"]
 
 
 def definition(name):
