@@ -2,9 +2,10 @@
 
 Equal vectors make one node. Random hyperplanes deal the nodes into small cells, whose closest
 pairs start the graph. Each round then compares the neighbours of every node, in both
-directions, with each other and keeps the closest of each. A query walks the graph from its
-starting nodes, always on from the closest nodes that it has not left yet. Graph and walk use
-vectors of one byte per component; results are measured on the original vectors.
+directions, with each other and keeps the closest of each, until hardly any link changes. A query
+walks the graph from its starting nodes, always on from the closest nodes that it has not left
+yet, until it has left them all. Both therefore take as many steps as the table needs. Graph and
+walk use vectors of one byte per component; results are measured on the original vectors.
 """
 
 from __future__ import annotations
@@ -19,9 +20,8 @@ DEGREE = 20
 PROPOSED = 6
 CELL = 2048
 TREES = 10
-ROUNDS = 3
+SETTLED = 0.001
 BEAM = 100
-HOPS = 4
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -115,24 +115,35 @@ def _closest(links: DataFrame, of: str, keep: int) -> DataFrame:
             .drop("_place").dropDuplicates([of, "other"]))
 
 
-def _lists(members: DataFrame, key: str, longest: int) -> DataFrame:
-    """Members gathered by key, those of a large key dealt at random into lists of about ``longest``."""
+def _lists(members: DataFrame, key: str, longest: int, deal: int = 0) -> DataFrame:
+    """Members gathered by key, those of a large key dealt at random into lists of about ``longest``.
+
+    Another ``deal`` brings other members of a large key together.
+    """
     sizes = members.groupBy(key).agg(F.ceil(F.count("*") / longest).alias("parts"))
-    return (members.join(sizes, key).withColumn("part", F.pmod(F.xxhash64("node", key), F.col("parts")))
+    return (members.join(sizes, key).withColumn("part", F.pmod(F.xxhash64("node", key, F.lit(deal)), F.col("parts")))
             .groupBy(key, "part").agg(F.collect_list(F.struct("node", "code", "least")).alias("members")))
 
 
 def neighbour_graph(nodes: DataFrame) -> DataFrame:
-    """``(node, other, likeness)``: about the ``DEGREE`` closest nodes of each node."""
+    """``(node, other, likeness)``: about the ``DEGREE`` closest nodes of each node.
+
+    Rounds end when one changes no more than the share ``SETTLED`` of all links. Links only ever
+    give way to closer ones, so that point is always reached.
+    """
     codes = nodes.select("node", "code")
     in_cells = nodes.select("node", "code", F.lit(-2.0).cast("float").alias("least"), F.explode("cells").alias("cell"))
     graph = _closest(_closest_of_lists(_lists(in_cells, "cell", CELL), DEGREE), "node", DEGREE).checkpoint()
-    for _ in range(ROUNDS):
+    links = changed = graph.count()
+    deal = 0
+    while changed > SETTLED * links:
+        deal += 1
         both = (graph.select("node", "other").union(graph.select("other", "node")).toDF("centre", "node").distinct())
         known = graph.groupBy("node").agg(F.when(F.count("*") >= DEGREE, F.min("likeness")).otherwise(-2).cast("float").alias("least"))
         members = both.join(codes.join(known, "node"), "node")
-        found = _closest_of_lists(_lists(members, "centre", 3 * DEGREE), PROPOSED)
-        graph = _closest(found.union(graph), "node", DEGREE).checkpoint()
+        found = _closest_of_lists(_lists(members, "centre", 3 * DEGREE, deal), PROPOSED)
+        before, graph = graph, _closest(found.union(graph), "node", DEGREE).checkpoint()
+        links, changed = graph.count(), graph.join(before, ["node", "other"], "left_anti").count()
     return graph
 
 
@@ -150,11 +161,14 @@ def _measured(pairs: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def _walk(queries: DataFrame, graph: DataFrame, codes: DataFrame, measured: int) -> DataFrame:
-    """``(query, other)``: the ``measured`` closest nodes each query met on its way through the graph."""
+    """``(query, other)``: the ``measured`` closest nodes each query met on its way through the graph.
+
+    A query ends its walk when it has left all of the ``BEAM`` closest nodes that it met.
+    """
     ways = graph.select("node", "other").union(graph.select("other", "node")).distinct().checkpoint()
     beam = (queries.join(graph.withColumnRenamed("node", "query"), "query")
             .select("query", "other", "likeness", F.lit(False).alias("left_behind")))
-    for _ in range(HOPS):
+    while not beam.where("not left_behind").isEmpty():
         met = (beam.where("not left_behind").select("query", F.col("other").alias("node")).join(ways, "node")
                .select("query", "other").where("query <> other").distinct()
                .join(beam.select("query", "other"), ["query", "other"], "left_anti"))

@@ -13,7 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crawlbase.llm import language_id, licences, quality, token_files, toxicity, warc
+from crawlbase.llm import language_id, licences, neighbours, quality, token_files, toxicity, warc
 from crawlbase.llm.components import components
 from crawlbase.llm.near_duplicates import near_duplicates
 from crawlbase.llm.neighbours import nearest
@@ -212,6 +212,16 @@ def test_nearest_equal_brute_force(spark):
     assert hits >= 0.9 * 150 and {row.query_id for row in found} == set(range(0, 300, 10))
 
 
+def test_a_walk_goes_on_until_nothing_closer_is_left(spark):
+    angles = [*np.linspace(0.05, 2, 40), 0.0]
+    codes = spark.createDataFrame([(k, bytearray(neighbours._code(np.array([np.cos(a), np.sin(a)])))) for k, a in enumerate(angles)],
+                                  "node long, code binary")
+    links = [(k, k + 1, float(np.cos(angles[k] - angles[k + 1]))) for k in range(39)] + [(40, 39, float(np.cos(2)))]
+    graph = spark.createDataFrame(links, "node long, other long, likeness float")
+    found = neighbours._walk(spark.createDataFrame([(40,)], "query long"), graph, codes, 3).collect()
+    assert sorted(row.other for row in found) == [0, 1, 2]
+
+
 def test_classifiers_learn_and_accept_odd_rows(spark):
     clean = ["the cat sat on the mat and looked at the sea with some calm " * 6 + f"number {k}" for k in range(60)]
     foul = [text.replace("sea", "blarghead").replace("calm", "blarghing") for text in clean]
