@@ -241,6 +241,15 @@ def test_classifiers_learn_and_accept_odd_rows(spark):
     assert [row.lang_pred for row in rows] == ["und", "und", "und", "en", "fr"]
 
 
+def test_toxicity_tells_words_of_any_script_apart(spark):
+    """The words that stand for abuse here are harmless ones, chosen for the test."""
+    calm = [f"кошка сидит на окне и смотрит на море {'очень ' * (k % 5)}тихо" for k in range(60)]
+    foul = [text.replace("море", "капуста") for text in calm]
+    model = toxicity.fit(documents(spark, calm + foul).withColumn("toxic", (F.col("doc_id") >= 60).cast("int")))
+    rows = toxicity.score(documents(spark, ["кошка смотрит на море", "кошка смотрит на капуста"]), model).orderBy("doc_id").collect()
+    assert [row.predicted for row in rows] == [0, 1]
+
+
 def test_counts_of_repeats():
     text = "a b c x\na b c\na b c\n \n"
     assert quality.base_counts(text) == (10, 10, 0, 1, 9)
