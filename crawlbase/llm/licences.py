@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,7 @@ DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING F
 IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE
 OF THIS SOFTWARE."""
 
-# Licence identifiers and texts: short licences in full, and the notices by which documents name longer ones.
+# Identifiers and texts of short licences; longer ones are in the folder licence_texts.
 KNOWN = [
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
@@ -57,16 +58,52 @@ ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEAL
 
 {_ISC_WARRANTY}"""),
     ("0BSD", f"{_GRANT}.\n\n{_ISC_WARRANTY}"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
 ]
 
+RESERVED = "All-Rights-Reserved"
+_TEXTS = Path(__file__).with_name("licence_texts")
+
+
+def _bsd_texts(text: str) -> list[tuple[str, str]]:
+    """The BSD licences of three and two clauses, of the university and of other holders, numbered or not."""
+    general = (text.replace("REGENTS AND", "COPYRIGHT HOLDERS AND").replace("REGENTS OR", "COPYRIGHT HOLDER OR")
+               .replace("name of the University", "name of the copyright holder"))
+    found = []
+    for three in (text, general, general.replace("HOLDER OR", "OWNER OR")):
+        two = re.sub(r"(?ms)^3\. .*?\n\n", "\n", three)
+        for name, whole in (("BSD-3-Clause", three), ("BSD-2-Clause", two)):
+            found += [(name, whole), (name, re.sub(r"(?m)^\d\. ", "", whole))]
+    return found
+
+
+def _notices() -> list[tuple[str, str]]:
+    """The lines by which documents name a licence, for every version of it."""
+    names = [("MIT", "MIT License"), ("ISC", "ISC License"), ("BSD-2-Clause", "BSD 2-Clause License"),
+             ("BSD-3-Clause", "BSD 3-Clause License"), ("CC0-1.0", "CC0 1.0")]
+    families = [("Apache", "Apache License", "Apache", ("2.0",)), ("MPL", "Mozilla Public License", "MPL", ("1.1", "2.0")),
+                ("GPL", "GNU General Public License", "GPL", ("1.0", "2.0", "3.0")),
+                ("LGPL", "GNU Lesser General Public License", "LGPL", ("2.1", "3.0")),
+                ("LGPL", "GNU Library General Public License", "LGPL", ("2.0",)),
+                ("AGPL", "GNU Affero General Public License", "AGPL", ("3.0",)),
+                ("GFDL", "GNU Free Documentation License", "GFDL", ("1.1", "1.2", "1.3"))]
+    for family, long, short, versions in families:
+        for version in versions:
+            for number in {version, version.removesuffix(".0")}:
+                names += [(f"{family}-{version}", f"{name}{sign}{number}") for name in (long, short) for sign in (" version ", " v", " ", "v")]
+    for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+        names += [(f"CC-{kind}-{version}", f"CC {kind} {version}") for version in ("1.0", "2.0", "2.5", "3.0", "4.0")]
+    starts = ("Licensed under", "Released under", "This work is licensed under", "This software is licensed under")
+    return [(licence, f"{start} {the}{name}") for licence, name in names for start in starts for the in ("", "the ")]
+
+
+def all_known() -> list[tuple[str, str]]:
+    """Identifiers and texts of all licences and notices known."""
+    files = [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(_TEXTS.glob("*.txt"))]
+    return KNOWN + files + _bsd_texts(dict(files)["BSD-3-Clause"]) + _notices()
+
+
 _COPYRIGHT = re.compile(r"\W*(?:copyright\b.*(?:\d{4}|\(c\)|©|<|\[)|\(c\)|©|all rights reserved\W*$)")
+_RESERVED = re.compile(r"(?:.*(?:copyright|\(c\)|©).*)?\W*\ball rights reserved\W*$")
 _WORD = re.compile(r"[^\W_]+")
 _TITLES = {("mit", "license"), ("the", "mit", "license"), ("isc", "license"), ("the", "mit", "license", "mit")}
 
@@ -87,17 +124,18 @@ def digest(plain: str) -> str:
     return hashlib.sha256(plain.encode("utf-8", "replace")).hexdigest()
 
 
-def known_licences(spark: SparkSession, texts: list[tuple[str, str]] = KNOWN) -> DataFrame:
-    """``(digest, licence)`` of the given licence texts; of texts with the same plain form the first name counts."""
-    rows = {digest(" ".join(_plain_lines(text))): name for name, text in reversed(texts)}
+def known_licences(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
+    """``(digest, licence)`` of the given licence texts, by default all known; of texts with the same plain form the first name counts."""
+    rows = {digest(" ".join(_plain_lines(text))): name for name, text in reversed(texts or all_known())}
+    rows[digest("all rights reserved")] = RESERVED
     return spark.createDataFrame(list(rows.items()), "digest string, licence string")
 
 
 def digests(docs: DataFrame) -> DataFrame:
     """``(doc_id, digest, line_digests)`` for every row, from its whole text.
 
-    Only lines with a word that begins with ``licens`` are looked up by themselves, as each
-    notice has one. A text without words has no digest.
+    Only lines with ``licens`` or ``under`` are looked up by themselves, as each notice has one,
+    and those that reserve all rights. A text without words has no digest.
     """
     def run(batches):
         for batch in slices(batches):
@@ -105,7 +143,11 @@ def digests(docs: DataFrame) -> DataFrame:
             for text in texts_of(batch):
                 plain = _plain_lines(text)
                 whole.append(digest(" ".join(plain)) if plain else None)
-                lines.append(sorted({digest(line) for line in plain if "licens" in line}))
+                stated = {line for line in plain if "licens" in line or "under" in line}
+                folded = text.casefold()
+                if "all rights reserved" in folded and any(map(_RESERVED.match, folded.splitlines())):
+                    stated.add("all rights reserved")
+                lines.append(sorted(map(digest, stated)))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(whole, pa.string()), pa.array(lines, pa.list_(pa.string()))],
                                              ["doc_id", "digest", "line_digests"])
 

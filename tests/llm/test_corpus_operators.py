@@ -191,6 +191,17 @@ def test_licences_match_in_spite_of_case_spelling_and_owner(spark):
     assert rows[5].notices == ["MIT"] and rows[4].notices == []
 
 
+def test_long_licences_and_other_versions_are_known(spark):
+    known = dict(licences.all_known()[3:17])
+    texts = [*known.values(), "Prose.\nLicensed under the GNU General Public License, version 2.", "Prose.\nLicensed under CC BY 3.0.",
+             "Prose.\nAll rights reserved."]
+    rows = licences.scan(documents(spark, texts), licences.known_licences(spark)).orderBy("doc_id").collect()
+    assert [row.licence for row in rows] == [*known, None, None, None] and "GPL-3.0" in known
+    assert [row.notices for row in rows[-3:]] == [["GPL-2.0"], ["CC-BY-3.0"], ["All-Rights-Reserved"]]
+    two = next(text for name, text in licences.all_known() if name == "BSD-2-Clause")
+    assert "endorse" not in two and "DISCLAIMED" in two
+
+
 def test_nearest_equal_brute_force(spark):
     numbers = np.random.default_rng(5)
     table = numbers.standard_normal((300, 8)).astype(np.float32)
