@@ -126,7 +126,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         "page_id", F.sha2("payload", 256).alias("digest"), F.length("payload").alias("size"))
     first = (known.where(f"size >= {LEAST_SHARED_BYTES} and page_id is not null")
              .groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1"))
-    revisits = (known.join(first, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct())
+    revisits = (known.join(first, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct())
     chosen = rows.select("page_id").orderBy(F.xxhash64("page_id")).limit(SAMPLE_PAGES)
     sample = rows.select("page_id", "html").join(F.broadcast(chosen.distinct()), "page_id", "left_semi")
     shared = pages.sparkSession.sparkContext.broadcast(fit_in_one_task(sample, _train))
@@ -155,7 +155,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 stream.close()
         yield pa.RecordBatch.from_pydict({"path": pa.array(paths, pa.string())})
 
-    return rows.join(revisits, "page_id", "left").mapInArrow(run, "path string").checkpoint()
+    digested = rows.withColumn("digest", F.sha2(F.encode("html", "utf-8"), 256))
+    return digested.join(revisits, ["page_id", "digest"], "left").drop("digest").mapInArrow(run, "path string").checkpoint()
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
