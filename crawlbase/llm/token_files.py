@@ -126,7 +126,7 @@ def tokenize(docs: DataFrame, make_encoder: Callable[[], Callable[[str], bytes]]
     """``(doc_id, n_tokens, ids)`` of every row of ``(doc_id, text)``, written to ``folder`` once and read from there.
 
     ``ids`` holds 16-bit ids, all low bytes before all high ones, compressed. Rows without an
-    id are left out, as the files are ordered by it.
+    id are left out, as the files are ordered by it. An id that needs more bits is an error.
     """
     end = np.array([end_id], np.uint32).tobytes()
 
@@ -135,6 +135,8 @@ def tokenize(docs: DataFrame, make_encoder: Callable[[], Callable[[str], bytes]]
         encode, squeeze = make_encoder(), zstandard.ZstdCompressor(level=1, write_content_size=True)
         for batch in slices(batches):
             found = [np.frombuffer(encode(text) + end, np.uint32) for text in texts_of(batch)]
+            if max(int(ids.max()) for ids in found) > 0xFFFF:
+                raise ValueError("a token id doesn't fit 16 bits")
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(list(map(len, found)), pa.int64()),
                  pa.array([squeeze.compress(ids.astype("<u2").view(np.uint8).reshape(-1, 2).T.tobytes()) for ids in found], pa.binary())],
