@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlbase.llm import language_id, licences, quality, token_files, toxicity, warc
+from crawlbase.llm import alignment, language_id, licences, quality, token_files, toxicity, warc
 from crawlbase.llm.near_duplicates import near_duplicates
 from crawlbase.llm.neighbours import nearest
 from crawlbase.llm.packing import pack_documents
@@ -88,10 +88,22 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return nearest(_read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def piece_model(name: str, folder: str | None = None) -> bytes:
+    """A SentencePiece model file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece ids of every document."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
-        return encode_documents(_read(spark, folder, "documents"), file.read())
+    return encode_documents(_read(spark, folder, "documents"), piece_model("piece_bpe_32k.model"))
+
+
+def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level tokens of every document line up with its SentencePiece tokens."""
+    return alignment.align(_read(spark, folder, "documents"),
+                           partial(alignment.byte_level_side, tokenizer_definition("byte_bpe_50k.json")),
+                           partial(alignment.sentencepiece_side, piece_model("piece_bpe_32k.model")))
 
 
 LEAST_LANGUAGE_SCORE = 0.3

@@ -46,12 +46,12 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mixed
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about 8 MB of text, so that long texts don't pile up in a worker."""
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about 8 MB of text, or ``size`` bytes, so that long texts don't pile up in a worker."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        each = max(1, int(batch.num_rows * CHUNK_BYTES / max(batch.column(column).nbytes, 1)))
+        each = max(1, int(batch.num_rows * size / max(batch.column(column).nbytes, 1)))
         for start in range(0, batch.num_rows, each):
             yield batch.slice(start, each)
 

@@ -11,6 +11,7 @@ from array import array
 from collections.abc import Callable
 
 import numpy as np
+import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -52,6 +53,16 @@ def byte_level_encoder(definition: str) -> Callable[[str], bytes]:
     return encode
 
 
+def byte_level_tokens(definition: str) -> list[bytes]:
+    """The bytes that each id of a byte-level BPE tokenizer stands for."""
+    vocabulary = json.loads(definition)["model"]["vocab"]
+    byte_of = {letter: byte for byte, letter in _letters_for_bytes().items()}
+    found = [b""] * (max(vocabulary.values()) + 1)
+    for token, rank in vocabulary.items():
+        found[rank] = bytes(byte_of[letter] for letter in token)
+    return found
+
+
 def _with_word_ends(text: str) -> str:
     """A lower-case text as its words, digits and runs of marks, each followed by a zero byte, without white space."""
     letters = np.frombuffer(f"{text} ".encode(), np.uint8)
@@ -98,3 +109,48 @@ def word_end_encoder(definition: str) -> Callable[[str], bytes]:
         return b"".join(ids) + plain_ids(text[done:])
 
     return encode
+
+
+# Runs of spaces, whose merges have equal scores, and very long words, for which tiktoken is slow.
+_NOT_FOR_TIKTOKEN = re.compile("  |▁|[^ ]{500}")
+
+
+def piece_encoder(model: bytes) -> tuple[Callable[[str], np.ndarray], list[bytes]]:
+    """From a SentencePiece BPE model, a function from a text to its ids, and the bytes of each id's piece.
+
+    The ids are those of the sentencepiece library, which runs several times slower than tiktoken.
+    Characters are the symbols that merges start from: their bytes are joined before all merges.
+    Texts with unknown characters, and all texts of models that change spaces or characters or
+    have pieces of several words, are left to the library.
+    """
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    pieces = {k: library.id_to_piece(k) for k in range(len(library))}
+    single = {int(piece[1:-1], 16): k for k, piece in pieces.items() if library.is_byte(k)}
+    plain = {k: piece.replace("▁", " ").encode() for k, piece in pieces.items()
+             if not (library.is_byte(k) or library.is_control(k) or library.is_unknown(k) or library.is_unused(k))}
+    spelled = [plain.get(k, piece.encode()) for k, piece in pieces.items()]
+    for byte, k in single.items():
+        spelled[k] = bytes([byte])
+
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    letters = [name for k, name in plain.items() if len(pieces[k]) == 1]
+    merged = sorted((k for k in plain if len(pieces[k]) > 1), key=lambda k: (-library.get_score(k), k))
+    for name in [name[:end] for name in letters for end in range(2, len(name) + 1)] + [plain[k] for k in merged]:
+        ranks.setdefault(name, len(ranks))
+    id_of = np.full(len(ranks), -1)
+    for byte in single.keys() & range(128):
+        id_of[byte] = single[byte]
+    for k, name in plain.items():
+        id_of[ranks[name]] = k
+    coder = tiktoken.Encoding("pieces", pat_str=" [^ ]*", mergeable_ranks=ranks, special_tokens={})
+    as_it_is = library.normalize("ﬁ  é ") == "▁ﬁ▁▁é▁" and not any("▁" in piece.lstrip("▁") for piece in pieces.values())
+
+    def encode(text: str) -> np.ndarray:
+        spaced = f" {text}"
+        if as_it_is and text and not _NOT_FOR_TIKTOKEN.search(spaced):
+            found = id_of[coder.encode_ordinary(spaced)]
+            if found.min() >= 0:
+                return found
+        return np.array(library.encode(text, num_threads=1), np.int64)
+
+    return encode, spelled
