@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from crawlbase.functions.joins import left_join_optional
 from crawlbase.state import CrawlState
 
 
@@ -124,3 +125,26 @@ def lookup_urls(state: CrawlState, keys: DataFrame, relation: str) -> DataFrame:
     """For a table of URLs (column ``url``): their records, backlinks, outlinks,
     canonical aliases or redirects, as ``relation`` names."""
     return LOOKUPS[relation](state, keys)
+
+
+def url_overview(state: CrawlState) -> DataFrame:
+    """Per URL: when it was crawled, where it points, its stored link rows, and the page under it.
+
+    ``canonical_url`` and ``redirect_url`` are NULL when there is none or the URL table lacks it.
+    """
+    names = state.urls.select(F.col("id").alias("_named"), F.col("url").alias("_name"))
+
+    def count(end: str, out: str) -> DataFrame:
+        return state.links.groupBy(F.col(end).alias("id")).agg(F.count("*").alias(out))
+
+    canonical = names.select(F.col("_named").alias("canonical_url_id"), F.col("_name").alias("canonical_url"))
+    redirects = (state.redirects.join(names, F.col("destination_url_id") == F.col("_named"))
+                 .select(F.col("source_url_id").alias("id"), F.col("_name").alias("redirect_url")))
+    return (left_join_optional(state.urls, canonical, "canonical_url_id", dealt_by="id")
+            .join(redirects, "id", "left")
+            .join(count("source_url_id", "links_out"), "id", "left")
+            .join(count("destination_url_id", "links_in"), "id", "left")
+            .join(state.pages.select(F.col("url_id").alias("id"), "title", "content"), "id", "left")
+            .select("url", "last_crawled_at", "canonical_url", "redirect_url",
+                    F.coalesce("links_out", F.lit(0)).alias("links_out"),
+                    F.coalesce("links_in", F.lit(0)).alias("links_in"), "title", "content"))

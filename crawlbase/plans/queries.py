@@ -429,8 +429,8 @@ def _drain(spark: SparkSession, folder: str, kind: str, start, keys) -> "Version
 
 
 def _record_stream(spark, folder):
-    from crawlbase.streaming.ingest import BATCH_KEYS, stream_records
-    return _drain(spark, folder, "record-stream", stream_records, BATCH_KEYS)
+    from crawlbase.streaming.ingest import RECORD_KEYS, stream_records
+    return _drain(spark, folder, "record-stream", stream_records, RECORD_KEYS)
 
 
 def _payload_stream(spark, folder):
