@@ -37,7 +37,7 @@ def field_tokens(pages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     return toks.withColumn("field_len", F.size("tokens").cast("long")).filter(F.col("field_len") > 0)
 
 
-def _postings_with_fields(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
+def page_entries(pages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Postings plus one ``term = NULL`` row per page field, from one tokenizing pass.
 
     The marker rows carry each page field's length, so the field statistics
@@ -52,7 +52,7 @@ def _postings_with_fields(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def bm25_postings(pages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """One row per page, field and distinct term: its count and the field's length."""
-    return (_postings_with_fields(pages, fields).filter(F.col("term").isNotNull())
+    return (page_entries(pages, fields).filter(F.col("term").isNotNull())
             .select("url_id", "field", "term", "tf", "field_len"))
 
 
@@ -68,12 +68,12 @@ def _field_stats(both: DataFrame) -> DataFrame:
 
 def bm25_field_stats(pages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Per field with any token: pages holding a token in it and their mean token count."""
-    return _field_stats(_postings_with_fields(pages, fields))
+    return _field_stats(page_entries(pages, fields))
 
 
 def bm25_index(pages: DataFrame, fields: Sequence[str] = FIELDS):
     """``(postings, field_stats)`` of ``pages``, built from one tokenizing pass."""
-    both = _postings_with_fields(pages, fields)
+    both = page_entries(pages, fields)
     return both.filter(F.col("term").isNotNull()).select(
         "url_id", "field", "term", "tf", "field_len"), _field_stats(both)
 
@@ -94,14 +94,18 @@ def bm25_scores(pages: DataFrame, queries: DataFrame, fields: Sequence[str] = FI
     # The index is built once and written to the checkpoint folder: statistics,
     # document frequencies and matches all read it, and tokenizing the corpus
     # costs far more than reading its postings back.
-    both = _postings_with_fields(pages, fields).checkpoint(eager=True)
+    both = page_entries(pages, fields).checkpoint(eager=True)
     postings = both.filter(F.col("term").isNotNull())
-    stats = _field_stats(both)
-    qt = query_terms(queries)
-    wanted = qt.select("term").distinct()
     # Document frequencies only of terms some query asks for.
+    wanted = query_terms(queries).select("term").distinct()
     df = bm25_term_df(postings.join(wanted, "term", "left_semi"))
-    hits = (qt.join(postings, "term")
+    return score_postings(postings, df, _field_stats(both), queries, k1, b)
+
+
+def score_postings(postings: DataFrame, df: DataFrame, stats: DataFrame, queries: DataFrame,
+                   k1: float = K1, b: float = B) -> DataFrame:
+    """``(query_id, url_id, score)`` from an index: postings, document frequencies and field statistics."""
+    hits = (query_terms(queries).join(postings, "term")
             .join(df, ["field", "term"])
             .join(F.broadcast(stats), "field"))  # one row per field: three at most
     idf = F.log(F.lit(1.0) + (F.col("docs") - F.col("df") + 0.5) / (F.col("df") + 0.5))
@@ -120,7 +124,11 @@ def top_k_per_query(scores: DataFrame, k: int, *order: Column) -> DataFrame:
 def bm25_search(pages: DataFrame, queries: DataFrame, k: int = 10,
                 fields: Sequence[str] = FIELDS) -> DataFrame:
     """``(query_id, position, url_id, score)``: the ``k`` best pages per query, ties by id."""
-    scores = bm25_scores(pages, queries, fields)
+    return top_by_score(bm25_scores(pages, queries, fields), k)
+
+
+def top_by_score(scores: DataFrame, k: int) -> DataFrame:
+    """``(query_id, position, url_id, score)``: the ``k`` highest scores per query, ties by id."""
     return top_k_per_query(scores, k, F.desc(significant(F.col("score"))), F.asc("url_id")) \
         .select("query_id", "position", "url_id", "score")
 

@@ -20,6 +20,7 @@ from crawlbase.operators import pagerank as PR
 from crawlbase.operators import purge as P
 from crawlbase.operators import remap as R
 from crawlbase.operators import search as S
+from crawlbase.operators import text_index as X
 from crawlbase.functions.rules import significant
 from crawlbase.operators.ingest import ingest_records
 from crawlbase.plans import common as C
@@ -544,6 +545,16 @@ def crawl_timeline_replay_rank(spark: SparkSession, folder: str) -> DataFrame:
     return C.rank_table(published, published.ranks)
 
 
+def text_index_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every posting that the replay changes in the stored full-text index of the snapshot."""
+    before = C.snapshot(spark, folder)
+    index = X.TextIndex(spark, new_output_dir(spark, "text-index"))
+    index.update(before.pages)
+    after = replayed_state(spark, folder)
+    layer = index.update(*X.page_changes(before.pages, after.pages))
+    return X.posting_changes(index, layer, before.urls, after.urls)
+
+
 def refresh_then_search(spark: SparkSession, folder: str) -> DataFrame:
     """Search by rank after both page feeds and the failure reports are applied in time order.
 
