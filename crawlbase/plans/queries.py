@@ -19,6 +19,7 @@ from crawlbase.operators import lookups as L
 from crawlbase.operators import pagerank as PR
 from crawlbase.operators import purge as P
 from crawlbase.operators import remap as R
+from crawlbase.operators import resolved_graph as RG
 from crawlbase.operators import search as S
 from crawlbase.operators import text_index as X
 from crawlbase.functions.rules import significant
@@ -555,6 +556,15 @@ def text_index_changes(spark: SparkSession, folder: str) -> DataFrame:
     return X.posting_changes(index, layer, before.urls, after.urls)
 
 
+def resolved_graph_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every edge of the resolved link graph that the replay adds or removes."""
+    before, graph = C.snapshot(spark, folder), RG.ResolvedGraph(spark, new_output_dir(spark, "resolved-graph"))
+    graph.create(before)
+    after = replayed_state(spark, folder)
+    graph.update(before, after, layer=1)
+    return RG.named_changes(graph.changes(1), before.urls, after.urls)
+
+
 def refresh_then_search(spark: SparkSession, folder: str) -> DataFrame:
     """Search by rank after both page feeds and the failure reports are applied in time order.
 
