@@ -42,7 +42,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = _read(spark, folder, "documents").select("doc_id", "text")
     held_out = remainder(F.col("doc_id"), 5) == 0
     labels = _read(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
-    model = toxicity.fit(docs.join(labels, "doc_id"))
+    # Labels grow with the documents, so they are joined in the same way at every size.
+    model = toxicity.fit(docs.join(labels.hint("merge"), "doc_id"))
     return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
