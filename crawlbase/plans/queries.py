@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from crawlbase.operators import alias_chains as A
 from crawlbase.operators import batches as B
 from crawlbase.operators import graph as G
 from crawlbase.operators import integrity as I
@@ -613,3 +614,8 @@ def redirect_chains(spark: SparkSession, folder: str) -> DataFrame:
 def canonical_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical pointers whose target declares another canonical."""
     return G.canonical_chains(C.snapshot(spark, folder).urls)
+
+
+def alias_chain_ends(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the redirects and canonical pointers of every URL end, and which ones run in circles."""
+    return A.alias_chain_ends(C.snapshot(spark, folder))
