@@ -127,9 +127,12 @@ def bm25_search(pages: DataFrame, queries: DataFrame, k: int = 10,
     return top_by_score(bm25_scores(pages, queries, fields), k)
 
 
-def top_by_score(scores: DataFrame, k: int) -> DataFrame:
-    """``(query_id, position, url_id, score)``: the ``k`` highest scores per query, ties by id."""
-    return top_k_per_query(scores, k, F.desc(significant(F.col("score"))), F.asc("url_id")) \
+def top_by_score(scores: DataFrame, k: int, digits: int = 12) -> DataFrame:
+    """``(query_id, position, url_id, score)``: the ``k`` highest scores per query, ties by id.
+
+    Scores tie when they are equal to so many significant ``digits``.
+    """
+    return top_k_per_query(scores, k, F.desc(significant(F.col("score"), digits)), F.asc("url_id")) \
         .select("query_id", "position", "url_id", "score")
 
 

@@ -18,10 +18,12 @@ from crawlbase.operators import graph as G
 from crawlbase.operators import integrity as I
 from crawlbase.operators import lookups as L
 from crawlbase.operators import pagerank as PR
+from crawlbase.operators import phrases as PH
 from crawlbase.operators import purge as P
 from crawlbase.operators import remap as R
 from crawlbase.operators import resolved_graph as RG
 from crawlbase.operators import search as S
+from crawlbase.operators import spelling as SP
 from crawlbase.operators import text_index as X
 from crawlbase.functions.rules import significant
 from crawlbase.operators.ingest import ingest_records
@@ -409,6 +411,19 @@ def search_by_rank(spark: SparkSession, folder: str) -> DataFrame:
     return S.search_by_rank(state.pages, C.search_queries(spark, folder), state.ranks, state.urls)
 
 
+def phrase_search_top10(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most relevant pages that hold the words of each search query side by side."""
+    return PH.phrase_search(C.snapshot(spark, folder).pages, C.search_queries(spark, folder))
+
+
+def corrected_search(pages: DataFrame, queries: DataFrame) -> DataFrame:
+    """The ten best pages per query by BM25, after words that no page holds are corrected."""
+    corrected = SP.correct_queries(queries, pages).checkpoint(eager=True)
+    found = S.top_by_score(S.bm25_scores(pages, corrected), 10, digits=9)
+    return (found.join(corrected.withColumnRenamed("query", "corrected_query"), "query_id")
+            .select("query_id", "position", "corrected_query", "url_id", "score"))
+
+
 # ---------------------------------------------------------------- raw JSON payloads
 
 def parse_crawl_payloads(spark: SparkSession, folder: str) -> DataFrame:
