@@ -121,10 +121,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies; of rows that repeat an id, one."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id")
-    return (docs.where("doc_id is not null").join(kept.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .select(docs.columns).union(docs.where("doc_id is null")))
+    """One document of each group of near copies.
+
+    Rows are told apart by id and text, so different texts under one id all stay.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    kept = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("_row"))
+    return keyed.join(kept.distinct(), "_row", "left_semi").dropDuplicates(["_row", "doc_id"]).select(docs.columns)
 
 
 def pack_kept_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -131,7 +131,12 @@ def identify(docs: DataFrame, model: dict) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: dict, least_score: float) -> DataFrame:
-    """The rows, unchanged, whose language is determined with at least this score."""
+    """The rows, unchanged, whose language is determined with at least this score.
+
+    A model that has learnt no language can't reject any; then all texts with a letter are kept.
+    """
+    if not model["languages"]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judge = _judge(docs, model)
 
     def run(batches):

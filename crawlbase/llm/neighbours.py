@@ -177,6 +177,21 @@ def _walk(queries: DataFrame, graph: DataFrame, codes: DataFrame, measured: int)
     return _closest(beam, "query", measured).select("query", "other")
 
 
+def _filled_up(near: DataFrame, asked: DataFrame, codes: DataFrame, least: int, measured: int) -> DataFrame:
+    """``near`` and, for queries with fewer than ``least`` others, the closest of all nodes.
+
+    This only concerns the rare vectors that no cell links with enough others. They are compared with
+    all vectors of their length.
+    """
+    short = (asked.join(near, "query", "left").groupBy("query").agg(F.count("other").alias("_found"))
+             .where(F.col("_found") < least).join(codes.toDF("query", "code"), "query")
+             .select("query", F.length("code").alias("size")).checkpoint())
+    if short.isEmpty():
+        return near
+    pairs = short.join(codes.select(F.col("node").alias("other"), F.length("code").alias("size")), "size").where("query <> other")
+    return near.union(_closest(_measured(pairs.select("query", "other"), codes), "query", measured).select("query", "other")).distinct()
+
+
 def _cosine(one: Column, other: Column) -> Column:
     """Cosine in double precision, of vectors first scaled by their largest component."""
     def dot(a: Column, b: Column) -> Column:
@@ -201,7 +216,9 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 5) -> DataFrame:
     queries = own.where(is_query)
     codes = nodes.select("node", "code")
     asked = queries.select(F.col("node").alias("query")).distinct()
-    near = _walk(asked, neighbour_graph(nodes), codes, 4 * count + 10).union(asked.select("query", F.col("query").alias("other")))
+    measured = 4 * count + 10
+    near = _filled_up(_walk(asked, neighbour_graph(nodes), codes, measured).checkpoint(), asked, codes, count, measured)
+    near = near.union(asked.select("query", F.col("query").alias("other")))
     originals = firsts.select("node", "vector")
     scored = (near.join(originals.toDF("other", "vector"), "other").join(originals.toDF("query", "query_vector"), "query")
               .select("query", "other", F.when(F.col("query") == F.col("other"), 1.0)
