@@ -18,6 +18,8 @@ incarnation never returns.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from crawlbase.functions.ids import number_new_urls
@@ -34,10 +36,42 @@ def batch_event(submitted_at="submitted_at", batch_id="batch_id"):
                     F.col(batch_id).cast("long").alias("tie"))
 
 
-def replay(state: CrawlState, records: DataFrame, reports: DataFrame,
-           threshold: int = PURGE_THRESHOLD) -> CrawlState:
-    """The state after applying valid batches and failure reports in time order."""
-    spark = state.urls.sparkSession
+def stored_event():
+    """The moment before all events, at which the stored rows were there."""
+    return F.struct(F.lit("0001-01-01 00:00:00").cast("timestamp_ntz").alias("time"),
+                    F.lit(-1).alias("kind"), F.lit(0).cast("long").alias("tie"))
+
+
+@dataclass(frozen=True)
+class Lives:
+    """The incarnations of all URLs that some event names, and what each event meant to them.
+
+    ``winners`` are the records that count, with their event ``E``; ``events`` has one row per URL
+    and event; ``incs`` one per incarnation, with its id; ``at_batch`` the id that each URL of a
+    batch had at that batch. ``created`` ids were given out, from ``first_id`` on.
+    """
+
+    winners: DataFrame
+    events: DataFrame
+    incs: DataFrame
+    at_batch: DataFrame
+    first_id: int
+    created: int
+
+    def resolve(self, df: DataFrame, url_col: str, id_col: str) -> DataFrame:
+        """``df`` with the id that the URL in ``url_col`` had at the row's batch ``E``."""
+        m = self.at_batch.select(F.col("url").alias(url_col), "E", F.col("id").alias(id_col))
+        return df.join(m, [url_col, "E"])
+
+    def deaths(self) -> DataFrame:
+        """``(id, url, death)``: the event that deleted each purged incarnation."""
+        return (self.events.filter("kills").join(self.incs.select("url", "inc", "id"), ["url", "inc"])
+                .select("id", "url", F.col("E").alias("death")))
+
+
+def trace_lives(state: CrawlState, records: DataFrame, reports: DataFrame,
+                threshold: int = PURGE_THRESHOLD) -> Lives:
+    """Which events create, change and delete which incarnation of each URL."""
     w = (applied_winners(records).withColumn("E", batch_event())
          .checkpoint(eager=True))
     snap = state.urls
@@ -118,14 +152,46 @@ def replay(state: CrawlState, records: DataFrame, reports: DataFrame,
             .filter(F.col("id").isNotNull())  # reports before a URL's first mention
             .checkpoint(eager=True))
     n_new = numbered.count()
-    dead = incs.filter(~F.col("alive")).select("id")
     # Each batch event of a URL maps to the incarnation current at that batch.
     at_batch = (ev.filter("is_mention").join(incs.select("url", "inc", "id"), ["url", "inc"])
                 .select("url", "E", "id"))
+    return Lives(w, ev, incs, at_batch, start, n_new)
 
-    def resolve(df, url_col, id_col):
-        m = at_batch.select(F.col("url").alias(url_col), "E", F.col("id").alias(id_col))
-        return df.join(m, [url_col, "E"])
+
+def redirect_changes(lives: Lives) -> DataFrame:
+    """Per source and batch, the redirect that the batch leaves it: one that is set, or none (``deletes``)."""
+    w = lives.winners
+    sets = lives.resolve(lives.resolve(
+        w.filter(F.col("old_url").isNotNull() & F.col("redirect_type").isNotNull()
+                 & (F.col("old_url") != F.col("url")))
+        .select(F.col("old_url").alias("source"), F.col("url").alias("target"), "E",
+                "batch_pos", "redirect_type"),
+        "source", "source_url_id"), "target", "destination_url_id")
+    sets = (sets.groupBy("source_url_id", "E")
+            .agg(F.min(F.struct("batch_pos", "destination_url_id", "redirect_type")).alias("s"))
+            .select("source_url_id", "E", F.lit(False).alias("deletes"),
+                    F.col("s.destination_url_id").alias("destination_url_id"),
+                    F.col("s.redirect_type").alias("redirect_type"),
+                    F.lit(None).cast("timestamp_ntz").alias("stored_at")))
+    deletes = lives.resolve(w.filter(F.col("redirect_type").isNull()).select("url", "E"),
+                            "url", "source_url_id").select(
+        "source_url_id", "E", F.lit(True).alias("deletes"),
+        F.lit(None).cast("long").alias("destination_url_id"),
+        F.lit(None).cast("int").alias("redirect_type"),
+        F.lit(None).cast("timestamp_ntz").alias("stored_at"))
+    # In one batch the delete follows the upsert, so it alone counts.
+    return (sets.unionByName(deletes).groupBy("source_url_id", "E")
+            .agg(F.max(F.struct("deletes", "destination_url_id", "redirect_type", "stored_at"))
+                 .alias("x"))
+            .select("source_url_id", "E", "x.*"))
+
+
+def replay(state: CrawlState, records: DataFrame, reports: DataFrame,
+           threshold: int = PURGE_THRESHOLD) -> CrawlState:
+    """The state after applying valid batches and failure reports in time order."""
+    lives = trace_lives(state, records, reports, threshold)
+    snap, w, ev, incs, at_batch = state.urls, lives.winners, lives.events, lives.incs, lives.at_batch
+    dead = incs.filter(~F.col("alive")).select("id")
 
     # Snapshot URLs with no event keep their row unchanged.
     untouched = snap.join(ev.select("url").distinct(), "url", "left_anti")
@@ -167,9 +233,9 @@ def replay(state: CrawlState, records: DataFrame, reports: DataFrame,
     last_fetch = (alive.filter("last_fetch is not null")
                   .select("url", F.col("id").alias("source_url_id"), F.col("last_fetch").alias("E"))
                   .join(w.select("url", "E", "links"), ["url", "E"]))
-    new_links = resolve(last_fetch.select("source_url_id", "E",
-                                          F.explode(F.array_distinct("links")).alias("target"))
-                        .filter(F.col("target").isNotNull()), "target", "destination_url_id") \
+    new_links = lives.resolve(last_fetch.select("source_url_id", "E",
+                                                F.explode(F.array_distinct("links")).alias("target"))
+                              .filter(F.col("target").isNotNull()), "target", "destination_url_id") \
         .select("source_url_id", "destination_url_id")
     replaced = incs.filter("inc = 0 and last_fetch is not null").select(F.col("id").alias("source_url_id"))
     kept_links = state.links.join(replaced, "source_url_id", "left_anti").select(state.links.columns)
@@ -177,37 +243,13 @@ def replay(state: CrawlState, records: DataFrame, reports: DataFrame,
                        dead, "destination_url_id")
 
     # --- redirects ---------------------------------------------------------------------
-    sets = resolve(resolve(
-        w.filter(F.col("old_url").isNotNull() & F.col("redirect_type").isNotNull()
-                 & (F.col("old_url") != F.col("url")))
-        .select(F.col("old_url").alias("source"), F.col("url").alias("target"), "E",
-                "batch_pos", "redirect_type"),
-        "source", "source_url_id"), "target", "destination_url_id")
-    sets = (sets.groupBy("source_url_id", "E")
-            .agg(F.min(F.struct("batch_pos", "destination_url_id", "redirect_type")).alias("s"))
-            .select("source_url_id", "E", F.lit(False).alias("deletes"),
-                    F.col("s.destination_url_id").alias("destination_url_id"),
-                    F.col("s.redirect_type").alias("redirect_type"),
-                    F.lit(None).cast("timestamp_ntz").alias("stored_at")))
-    deletes = resolve(w.filter(F.col("redirect_type").isNull()).select("url", "E"),
-                      "url", "source_url_id").select(
-        "source_url_id", "E", F.lit(True).alias("deletes"),
-        F.lit(None).cast("long").alias("destination_url_id"),
-        F.lit(None).cast("int").alias("redirect_type"),
-        F.lit(None).cast("timestamp_ntz").alias("stored_at"))
-    # In one batch the delete follows the upsert, so it alone counts.
-    per_batch = (sets.unionByName(deletes).groupBy("source_url_id", "E")
-                 .agg(F.max(F.struct("deletes", "destination_url_id", "redirect_type", "stored_at"))
-                      .alias("x"))
-                 .select("source_url_id", "E", "x.*"))
+    per_batch = redirect_changes(lives)
     stored = state.redirects.select(
         "source_url_id",
-        F.struct(F.lit("0001-01-01 00:00:00").cast("timestamp_ntz").alias("time"),
-                 F.lit(-1).alias("kind"), F.lit(0).cast("long").alias("tie")).alias("E"),
+        stored_event().alias("E"),
         F.lit(False).alias("deletes"), "destination_url_id", "redirect_type",
         F.col("created_at").alias("stored_at"))
-    kill_time = (ev.filter("kills").join(incs.select("url", "inc", "id"), ["url", "inc"])
-                 .select(F.col("id").alias("prev_target"), F.col("E").alias("prev_death")))
+    kill_time = lives.deaths().select(F.col("id").alias("prev_target"), F.col("death").alias("prev_death"))
     events_r = per_batch.unionByName(stored)
     last_ev = (events_r.groupBy("source_url_id")
                .agg(F.max(F.struct("E", "deletes", "destination_url_id", "redirect_type"))
@@ -250,9 +292,9 @@ def replay(state: CrawlState, records: DataFrame, reports: DataFrame,
 
     # --- pages -------------------------------------------------------------------------
     fields = ["title", "description", "content", "metadata", "icon"]
-    writes = resolve(w.select(F.coalesce("canonical_url", "url").alias("target"), "E",
-                              (-F.col("batch_pos")).alias("neg_pos"), *fields),
-                     "target", "url_id")
+    writes = lives.resolve(w.select(F.coalesce("canonical_url", "url").alias("target"), "E",
+                                    (-F.col("batch_pos")).alias("neg_pos"), *fields),
+                           "target", "url_id")
     last_write = writes.groupBy("url_id").agg(
         F.max(F.struct("E", "neg_pos", *fields)).alias("l"), F.min("E").alias("first"))
     old = state.pages.select("url_id", F.col("created_at").alias("old_created_at"))
@@ -266,7 +308,7 @@ def replay(state: CrawlState, records: DataFrame, reports: DataFrame,
 
     ranks = _drop_dead(state.ranks, dead, "url_id")
     return state.with_tables(urls=urls, links=links, redirects=redirects, pages=pages,
-                             ranks=ranks, next_id=start + n_new)
+                             ranks=ranks, next_id=lives.first_id + lives.created)
 
 
 def _presence_scan(ev: DataFrame, threshold: int) -> DataFrame:

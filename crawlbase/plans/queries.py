@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from crawlbase.operators import alias_chains as A
 from crawlbase.operators import batches as B
 from crawlbase.operators import graph as G
+from crawlbase.operators import history as H
 from crawlbase.operators import integrity as I
 from crawlbase.operators import lookups as L
 from crawlbase.operators import pagerank as PR
@@ -562,6 +563,19 @@ def crawl_timeline_replay_rank(spark: SparkSession, folder: str) -> DataFrame:
     return C.rank_table(published, published.ranks)
 
 
+def purge_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """What the crawl state lost with every URL that the replay deletes, at the moment of its deletion."""
+    return H.purge_losses(H.trace_history(C.snapshot(spark, folder), C.records(spark, folder), C.failures(spark, folder)))
+
+
+def search_log_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """What each logged query found when it was issued: ten pages by the ranks published for the snapshot."""
+    state = C.snapshot(spark, folder)
+    history = H.trace_history(state, C.records(spark, folder), C.failures(spark, folder))
+    _, published = _published(state)
+    return H.search_then(history, C.search_queries(spark, folder), published.ranks)
+
+
 def text_index_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Every posting that the replay changes in the stored full-text index of the snapshot."""
     before = C.snapshot(spark, folder)
