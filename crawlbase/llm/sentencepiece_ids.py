@@ -3,7 +3,8 @@
 A normalised text falls into words that no piece crosses. Words that a worker has not met yet
 are grouped by length and advance together: for each end position, every start is tried for all
 words at once. Hashes of the substrings are looked up among the sorted hashes of the pieces, and
-the best start of each position is kept as a backpointer.
+the best start of each position is kept as a backpointer. Long words, as in texts without spaces,
+are first cut wherever no piece that occurs in them crosses.
 
 Unigram models take the path with the highest sum of scores. For BPE models a step is allowed
 where the merges would leave the border between its piece and the one before untouched. Exactly
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from crawlbase.llm.text import slices, texts_of
 
 SPACE = "▁"
+LONG_WORD = 32
 MAX_WORDS = 300_000
 MAX_PAIRS = 2_000_000
 UNKNOWN_PENALTY = 10.0
@@ -142,6 +144,33 @@ class Coder:
             verdicts[k] = known
         return verdicts[where]
 
+    def _parts(self, word: str) -> list[str]:
+        """A long word cut at all borders that no piece found in it crosses, so that its ids stay the same."""
+        if len(word) <= LONG_WORD:
+            return [word]
+        letters = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+        value = np.full(len(word), _FACTOR)
+        opened = np.zeros(len(word) + 1, np.int64)
+        for length in range(1, min(self.longest, len(word)) + 1):
+            value = (value[:len(word) - length + 1] ^ letters[length - 1:]) * _FACTOR
+            value ^= value >> np.uint64(32)
+            if length > 1:
+                at = np.minimum(np.searchsorted(self.keys, value), len(self.keys) - 1)
+                starts = np.flatnonzero(self.keys[at] == value)
+                opened[starts + 1] += 1
+                opened[starts + length] -= 1
+        cuts = [0, *(np.flatnonzero(np.cumsum(opened)[1:len(word)] == 0) + 1).tolist(), len(word)]
+        return [word[start:end] for start, end in zip(cuts, cuts[1:])]
+
+    def _joined(self, parts: list[str]) -> bytes:
+        """The ids of a text's parts; unknown characters in a row are one id."""
+        joined = b"".join(map(self.words.__getitem__, parts))
+        if self.of_byte or not joined:
+            return joined
+        ids = np.frombuffer(joined, np.int32)
+        repeated = (ids[1:] == self.unknown) & (ids[:-1] == self.unknown)
+        return ids[np.append(True, ~repeated)].tobytes()
+
     def _advance(self, words: list[str]) -> None:
         """Segment words of equal length, all at once, and remember their ids."""
         length, count = len(words[0]), len(words)
@@ -188,7 +217,7 @@ class Coder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, four bytes each."""
-        split = [_WORD.findall(self.library.normalize(text)) for text in texts]
+        split = [[part for word in _WORD.findall(self.library.normalize(text)) for part in self._parts(word)] for text in texts]
         if len(self.words) > MAX_WORDS:
             self.words.clear()
         fresh = sorted({word for words in split for word in words if word not in self.words}, key=len)
@@ -199,7 +228,7 @@ class Coder:
                 stop += 1
             self._advance(fresh[start:stop])
             start = stop
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        return [self._joined(parts) for parts in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The normalised text that the ids stand for, spaces written as in the pieces."""
