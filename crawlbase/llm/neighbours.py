@@ -2,7 +2,9 @@
 
 Equal vectors make one node. Random hyperplanes deal the nodes into small cells, whose closest
 pairs start the graph. Each round then compares the neighbours of every node, in both
-directions, with each other and keeps the closest of each, until hardly any link changes. A query
+directions, with each other and keeps the closest of each, until hardly any link changes. Pairs
+whose links to the node are both older than the last round have been compared before and are left
+out. A query
 walks the graph from its starting nodes, always on from the closest nodes that it has not left
 yet, until it has left them all. Both therefore take as many steps as the table needs. Graph and
 walk use vectors of one byte per component; results are measured on the original vectors.
@@ -80,20 +82,23 @@ def _nodes(distinct: DataFrame) -> DataFrame:
 def _closest_of_lists(lists: DataFrame, each: int) -> DataFrame:
     """``(node, other, likeness)``: for each member of each list, its ``each`` closest other members.
 
-    ``lists`` has arrays of ``(node, code, least)`` of bounded length in ``members``. Only others
-    closer than a member's ``least`` are returned, as it knows enough of the rest.
+    ``lists`` has arrays of ``(node, code, least, fresh)`` of bounded length in ``members``. Only others
+    closer than a member's ``least`` are returned, as it knows enough of the rest. Two members that
+    are both not ``fresh`` are not compared.
     """
     def run(batches):
         for batch in batches:
             members = batch["members"]
             flat, ends = members.flatten(), np.cumsum(members.value_lengths().to_numpy())
             all_ids, all_least = flat.field("node").to_numpy(), flat.field("least").to_numpy()
-            codes = flat.field("code").to_pylist()
+            codes, all_fresh = flat.field("code").to_pylist(), flat.field("fresh").to_numpy(zero_copy_only=False)
             nodes, others, near = [], [], []
             for start, end in zip([0, *ends[:-1].tolist()], ends.tolist()):
                 ids, table = all_ids[start:end], _decode(codes[start:end])
                 likeness = table @ table.T
                 np.fill_diagonal(likeness, -2)
+                known = np.flatnonzero(~all_fresh[start:end])
+                likeness[np.ix_(known, known)] = -2
                 keep = min(each, len(ids) - 1)
                 best = np.argpartition(likeness, -keep, axis=1)[:, -keep:]
                 found = np.take_along_axis(likeness, best, 1)
@@ -105,7 +110,8 @@ def _closest_of_lists(lists: DataFrame, each: int) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"node": np.concatenate(nodes), "other": np.concatenate(others),
                                                   "likeness": np.concatenate(near).astype(np.float32)})
 
-    return lists.where(F.size("members") > 1).mapInArrow(run, "node long, other long, likeness float")
+    compared = lists.where(F.size("members") > 1).where(F.exists("members", lambda member: member["fresh"]))
+    return compared.mapInArrow(run, "node long, other long, likeness float")
 
 
 def _closest(links: DataFrame, of: str, keep: int) -> DataFrame:
@@ -118,11 +124,12 @@ def _closest(links: DataFrame, of: str, keep: int) -> DataFrame:
 def _lists(members: DataFrame, key: str, longest: int, deal: int = 0) -> DataFrame:
     """Members gathered by key, those of a large key dealt at random into lists of about ``longest``.
 
-    Another ``deal`` brings other members of a large key together.
+    Another ``deal`` brings other members of a large key together, so all of those count as ``fresh``.
     """
     sizes = members.groupBy(key).agg(F.ceil(F.count("*") / longest).alias("parts"))
     return (members.join(sizes, key).withColumn("part", F.pmod(F.xxhash64("node", key, F.lit(deal)), F.col("parts")))
-            .groupBy(key, "part").agg(F.collect_list(F.struct("node", "code", "least")).alias("members")))
+            .withColumn("fresh", F.col("fresh") | (F.col("parts") > 1))
+            .groupBy(key, "part").agg(F.collect_list(F.struct("node", "code", "least", "fresh")).alias("members")))
 
 
 def neighbour_graph(nodes: DataFrame) -> DataFrame:
@@ -132,18 +139,23 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     give way to closer ones, so that point is always reached.
     """
     codes = nodes.select("node", "code")
-    in_cells = nodes.select("node", "code", F.lit(-2.0).cast("float").alias("least"), F.explode("cells").alias("cell"))
-    graph = _closest(_closest_of_lists(_lists(in_cells, "cell", CELL), DEGREE), "node", DEGREE).checkpoint()
+    in_cells = nodes.select("node", "code", F.lit(-2.0).cast("float").alias("least"), F.lit(True).alias("fresh"),
+                            F.explode("cells").alias("cell"))
+    graph = (_closest(_closest_of_lists(_lists(in_cells, "cell", CELL), DEGREE), "node", DEGREE)
+             .withColumn("fresh", F.lit(True)).checkpoint())
     links = changed = graph.count()
     deal = 0
     while changed > SETTLED * links:
         deal += 1
-        both = (graph.select("node", "other").union(graph.select("other", "node")).toDF("centre", "node").distinct())
+        both = (graph.select("node", "other", "fresh").union(graph.select("other", "node", "fresh"))
+                .toDF("centre", "node", "fresh").groupBy("centre", "node").agg(F.min("fresh").alias("fresh")))
         known = graph.groupBy("node").agg(F.when(F.count("*") >= DEGREE, F.min("likeness")).otherwise(-2).cast("float").alias("least"))
         members = both.join(codes.join(known, "node"), "node")
         found = _closest_of_lists(_lists(members, "centre", 3 * DEGREE, deal), PROPOSED)
-        before, graph = graph, _closest(found.union(graph), "node", DEGREE).checkpoint()
-        links, changed = graph.count(), graph.join(before, ["node", "other"], "left_anti").count()
+        links_found = (found.withColumn("fresh", F.lit(True)).union(graph.withColumn("fresh", F.lit(False)))
+                       .groupBy("node", "other").agg(F.max("likeness").alias("likeness"), F.min("fresh").alias("fresh")))
+        graph = _closest(links_found, "node", DEGREE).checkpoint()
+        links, changed = graph.count(), graph.where("fresh").count()
     return graph
 
 
