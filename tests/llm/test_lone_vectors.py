@@ -7,7 +7,7 @@ from crawlbase.llm import neighbours
 
 def test_pairs_of_old_links_are_not_compared_again(spark):
     table = np.random.default_rng(4).normal(0, 1, (8, 6))
-    members = [(k, bytearray(neighbours._code(v)), -2.0, k < 2) for k, v in enumerate(table)]
+    members = [(k, bytearray(neighbours._code(v / np.linalg.norm(v))), -2.0, k < 2) for k, v in enumerate(table)]
     old = [(node, code, least, False) for node, code, least, _ in members]
     lists = spark.createDataFrame([(members,), (old,)], "members array<struct<node: long, code: binary, least: float, fresh: boolean>>")
     found = {(row.node, row.other) for row in neighbours._closest_of_lists(lists, 7).collect()}
