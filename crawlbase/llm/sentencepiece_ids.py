@@ -217,7 +217,16 @@ class Coder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, four bytes each."""
-        split = [[part for word in _WORD.findall(self.library.normalize(text)) for part in self._parts(word)] for text in texts]
+        return self.encode_normalised(list(map(self.library.normalize, texts)))
+
+    def encode_normalised(self, texts: list[str]) -> list[bytes]:
+        """The ids of texts that the model's rules have normalised already."""
+        split = []
+        for text in texts:
+            words = _WORD.findall(text)
+            if max(map(len, words), default=0) > LONG_WORD:
+                words = [part for word in words for part in self._parts(word)]
+            split.append(words)
         if len(self.words) > MAX_WORDS:
             self.words.clear()
         fresh = sorted({word for words in split for word in words if word not in self.words}, key=len)
@@ -257,11 +266,11 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     def run(batches):
         coder = coder_of(shared.value)
         for batch in slices(batches):
-            texts = texts_of(batch)
-            found = [np.frombuffer(ids, np.int32) for ids in coder.encode(texts)]
+            texts = list(map(coder.library.normalize, texts_of(batch)))
+            found = [np.frombuffer(ids, np.int32) for ids in coder.encode_normalised(texts)]
             sizes = np.array(list(map(len, found)))
             ids = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(np.concatenate(found)))
-            restored = [coder.decode(each) == coder.library.normalize(text) for each, text in zip(found, texts)]
+            restored = [coder.decode(each) == text for each, text in zip(found, texts)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes), ids, pa.array(restored)],
                                              ["doc_id", "n_tokens", "ids", "restored"])
 
