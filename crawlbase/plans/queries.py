@@ -314,8 +314,10 @@ def crawl_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
 def crawl_then_search(spark: SparkSession, folder: str) -> DataFrame:
     """Every search query answered over the pages of the merged state, ties by URL."""
     state = ingested_state(spark, folder)
-    scores = S.bm25_scores(state.pages, C.search_queries(spark, folder))
-    named = C.name_ids(scores, state.urls, "url_id", "url")
+    pages = C.name_ids(state.pages.select("url_id", *S.FIELDS), state.urls, "url_id", "url")
+    found = S.best_by_score(pages, C.search_queries(spark, folder),
+                            order=F.struct(F.col("url").isNull(), "url", "url_id"))
+    named = C.name_ids(found, state.urls, "url_id", "url")
     top = S.top_k_per_query(named, 10, F.desc(significant(F.col("score"))), F.asc_nulls_last("url"),
                             F.asc("url_id"))
     return top.select("query_id", "position", "url", "score")
@@ -420,7 +422,7 @@ def phrase_search_top10(spark: SparkSession, folder: str) -> DataFrame:
 def corrected_search(pages: DataFrame, queries: DataFrame) -> DataFrame:
     """The ten best pages per query by BM25, after words that no page holds are corrected."""
     corrected = SP.correct_queries(queries, pages).checkpoint(eager=True)
-    found = S.top_by_score(S.bm25_scores(pages, corrected), 10, digits=9)
+    found = S.bm25_search(pages, corrected, 10, digits=9)
     return (found.join(corrected.withColumnRenamed("query", "corrected_query"), "query_id")
             .select("query_id", "position", "corrected_query", "url_id", "score"))
 
