@@ -14,11 +14,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from crawlbase.functions.rules import significant
-from crawlbase.functions.text import tokens
-from crawlbase.operators.search import FIELDS, top_k_per_query
+from crawlbase.operators.search import by_rank, first_with_all_terms, query_words, spaced_texts, top_k_per_query
 from crawlbase.operators.timeline import REPORT, redirect_changes, stored_event, trace_lives
 from crawlbase.schema import PURGE_THRESHOLD
+from crawlbase.session import new_output_dir
 from crawlbase.state import CrawlState
 
 PAGE_FIELDS = ["title", "description", "content", "metadata", "icon"]
@@ -151,34 +150,28 @@ def purge_losses(history: History) -> DataFrame:
         (F.coalesce("page", F.lit(0)) > 0).alias("had_page"))
 
 
+def _micros(time: str) -> Column:
+    return F.unix_micros(F.col(time).cast("timestamp")).cast("double")
+
+
 def search_then(history: History, queries: DataFrame, ranks: DataFrame, k: int = 10) -> DataFrame:
     """``(query_id, position, url, title, rank)``: what each query would have found when it was issued.
 
     ``queries`` holds ``(query_id, query, issued_at)``. A page matches when it held all of the query's
     words at that time; the ``k`` of highest rank are returned, those without a rank last. Ranks equal to
     nine significant digits tie; ties go to the smaller URL, then to the smaller id.
-
-    Pages are looked up by the rarest word of each query alone and then checked for the others, so
-    common words bring no candidates.
     """
-    pages = (history.pages.select("url_id", "title", "since", "until", F.array_distinct(
-        F.concat(*[tokens(F.col(field)) for field in FIELDS])).alias("words"))
-        .withColumn("version", F.monotonically_increasing_id()).checkpoint(eager=True))
-    asked = (queries.select("query_id", "issued_at", F.array_distinct(tokens(F.col("query"))).alias("terms"))
-             .filter(F.size("terms") > 0))
-    terms = asked.select("query_id", F.explode("terms").alias("term"))
-    postings = (pages.select("version", "since", "until", F.explode("words").alias("term"))
-                .join(terms.select("term").distinct(), "term", "left_semi").checkpoint(eager=True))
-    frequency = postings.groupBy("term").agg(F.count("*").alias("held"))
-    rarest = (terms.join(frequency, "term", "left").groupBy("query_id")
-              .agg(F.min(F.struct(F.coalesce("held", F.lit(0)).alias("held"), "term")).alias("r"))
-              .select("query_id", F.col("r.term").alias("term")))
-    found = (asked.join(rarest, "query_id").join(postings, "term").filter(standing_after(F.col("issued_at")))
-             .select("query_id", "terms", "version")
-             .join(pages.select("version", "url_id", "title", "words"), "version")
-             .filter(F.size(F.array_except("terms", "words")) == 0)
-             .select("query_id", "url_id", "title")
-             .join(ranks, "url_id", "left")
-             .join(history.urls.select(F.col("id").alias("url_id"), "url"), "url_id", "left"))
-    return top_k_per_query(found, k, F.desc_nulls_last(significant(F.col("rank"), 9)), F.asc_nulls_last("url"), F.asc("url_id")) \
-        .select("query_id", "position", "url", "title", "rank")
+    names = history.urls.select(F.col("id").alias("url_id"), "url")
+    # Written once, since the texts come from several joins.
+    stored = new_output_dir(queries.sparkSession, "page-versions")
+    history.pages.select("url_id", "title", "since", "until", spaced_texts().alias("texts")).write.parquet(stored)
+    versions = queries.sparkSession.read.parquet(stored)
+    ends = F.coalesce(_micros("until.time"), F.lit(float("inf")))
+    pages = (versions.select("url_id", "texts", F.array(_micros("since.time"), ends).alias("numbers"))
+             .join(ranks, "url_id", "left").join(names, "url_id", "left"))
+    asked = query_words(queries).join(queries.select("query_id", F.array(_micros("issued_at")).alias("numbers")), "query_id")
+    order = by_rank("url", "url_id")
+    top = top_k_per_query(first_with_all_terms(pages, asked, order, k).join(ranks, "url_id", "left").join(names, "url_id", "left"), k, order)
+    return (top.join(queries.select("query_id", "issued_at"), "query_id")
+            .join(versions.select("url_id", "title", "since", "until"), "url_id").filter(standing_after(F.col("issued_at")))
+            .select("query_id", "position", "url", "title", "rank"))
