@@ -7,11 +7,14 @@ earlier; it stands where all its pairs name the same beginning.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, functions as F
 
 from crawlbase.functions.rules import significant
 from crawlbase.functions.text import tokens
-from crawlbase.operators.search import bm25_scores, field_tokens, top_k_per_query
+from crawlbase.operators.best_pages import Phrases, best_pages
+from crawlbase.operators.search import B, K1, field_tokens, spaced_texts, term_weights, top_k_per_query
 
 
 def _pairs(words: str):
@@ -46,6 +49,9 @@ def phrase_search(pages: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
 
     Scores equal to nine significant digits tie; ties go to the smaller id.
     """
-    found = phrase_matches(pages, queries).join(bm25_scores(pages, queries), ["query_id", "url_id"])
+    weights, averages = term_weights(pages, queries)
+    phrases = queries.select("query_id", tokens(F.col("query")).alias("words")).filter("size(words) > 0")
+    found = best_pages(weights, phrases, pages.withColumn("texts", spaced_texts()), F.col("url_id"), k,
+                       partial(Phrases, averages=averages, k1=K1, b=B, digits=9))
     return (top_k_per_query(found, k, F.desc(significant(F.col("score"), 9)), F.asc("url_id"))
             .select("query_id", "position", "url_id", "occurrences", "score"))
