@@ -292,19 +292,21 @@ def replay(state: CrawlState, records: DataFrame, reports: DataFrame,
 
     # --- pages -------------------------------------------------------------------------
     fields = ["title", "description", "content", "metadata", "icon"]
+    # The last write of each page is found without its text, which is joined to the pages that stay.
     writes = lives.resolve(w.select(F.coalesce("canonical_url", "url").alias("target"), "E",
-                                    (-F.col("batch_pos")).alias("neg_pos"), *fields),
+                                    (-F.col("batch_pos")).alias("neg_pos"), F.col("url").alias("source")),
                            "target", "url_id")
     last_write = writes.groupBy("url_id").agg(
-        F.max(F.struct("E", "neg_pos", *fields)).alias("l"), F.min("E").alias("first"))
+        F.max(F.struct("E", "neg_pos", "source")).alias("l"), F.min("E").alias("first")).checkpoint(eager=True)
     old = state.pages.select("url_id", F.col("created_at").alias("old_created_at"))
-    written = last_write.join(old, "url_id", "left").select(
-        "url_id", *[F.col(f"l.{f}").alias(f) for f in fields[:4]],
-        F.coalesce("old_created_at", F.col("first.time")).alias("created_at"),
-        F.col("l.icon").alias("icon"))
-    kept_pages = state.pages.join(last_write.select("url_id"), "url_id", "left_anti") \
-        .select(state.pages.columns)
-    pages = _drop_dead(kept_pages.unionByName(written), dead, "url_id")
+    written = (_drop_dead(last_write, dead, "url_id").join(old, "url_id", "left")
+               .select("url_id", F.col("l.source").alias("url"), F.col("l.E").alias("E"),
+                       F.coalesce("old_created_at", F.col("first.time")).alias("created_at"))
+               .join(w.select("url", "E", *fields), ["url", "E"])
+               .select("url_id", *fields[:4], "created_at", "icon"))
+    gone = last_write.select("url_id").unionByName(dead.select(F.col("id").alias("url_id")))
+    kept_pages = state.pages.join(gone, "url_id", "left_anti").select(state.pages.columns)
+    pages = kept_pages.unionByName(written)
 
     ranks = _drop_dead(state.ranks, dead, "url_id")
     return state.with_tables(urls=urls, links=links, redirects=redirects, pages=pages,
