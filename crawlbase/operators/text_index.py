@@ -3,8 +3,8 @@
 The index is a folder of layers, one per update. A layer is only ever added, so the stored entries
 of unchanged pages stay as they are and are never tokenized again:
 
-* ``postings``: the entries of the pages that the update wrote, each page field with one more row
-  whose term is NULL;
+* ``texts``: the entries of the pages that the update wrote, one row per page field with all its terms,
+  so that an update moves few rows;
 * ``stale``: the pages whose entries in earlier layers no longer count;
 * ``terms`` and ``fields``: by how much the update changed each term's document frequency, and each
   field's number of pages and of tokens. Current values are sums over all layers.
@@ -16,13 +16,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from crawlbase.operators.search import (FIELDS, page_entries, score_postings, top_by_score)
+from crawlbase.operators.search import FIELDS, field_terms, score_postings, top_by_score
 from crawlbase.sources.tables import read_table
 
 LAYER = T.StructField("layer", T.LongType())
-POSTINGS = T.StructType([T.StructField("url_id", T.LongType()), T.StructField("field", T.StringType()),
-                         T.StructField("term", T.StringType()), T.StructField("tf", T.LongType()),
-                         T.StructField("field_len", T.LongType()), LAYER])
+TEXTS = T.StructType([T.StructField("url_id", T.LongType()), T.StructField("field", T.StringType()),
+                      T.StructField("field_len", T.LongType()),
+                      T.StructField("terms", T.ArrayType(T.StructType([
+                          T.StructField("term", T.StringType()), T.StructField("tf", T.LongType())]))), LAYER])
 STALE = T.StructType([T.StructField("url_id", T.LongType()), LAYER])
 TERMS = T.StructType([T.StructField("field", T.StringType()), T.StructField("term", T.StringType()),
                       T.StructField("df", T.LongType()), LAYER])
@@ -64,10 +65,10 @@ class TextIndex:
         return -1 if last is None else last
 
     def _entries(self, last: int) -> DataFrame:
-        """The entries that count after layer ``last``, with one row without a term per page field."""
+        """The entries that count after layer ``last``, one row per page field."""
         stale = (self._read("stale", STALE, last).groupBy(F.col("url_id").alias("_page"))
                  .agg(F.max("layer").alias("_since")))
-        return self._read("postings", POSTINGS, last).join(
+        return self._read("texts", TEXTS, last).join(
             stale, (F.col("url_id") == F.col("_page")) & (F.col("layer") < F.col("_since")), "left_anti")
 
     def update(self, written: DataFrame, gone: DataFrame | None = None) -> int:
@@ -76,28 +77,29 @@ class TextIndex:
         layer = last + 1
         stale = written.select("url_id")
         stale = (stale if gone is None else stale.unionByName(gone.select("url_id"))).distinct()
-        self._write(page_entries(written), "postings", layer)
+        self._write(field_terms(written), "texts", layer)
         self._write(stale, "stale", layer)
         added, removed = self.changed_entries(layer)
         signed = added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
-        terms = (signed.filter(F.col("term").isNotNull()).groupBy("field", "term").agg(F.sum("sign").alias("df"))
+        terms = (signed.select("field", F.explode("terms.term").alias("term"), "sign").groupBy("field", "term").agg(F.sum("sign").alias("df"))
                  .filter("df != 0"))
         self._write(terms, "terms", layer)
         names = self.spark.createDataFrame([(field,) for field in FIELDS], "field string")
-        sums = signed.filter(F.col("term").isNull()).groupBy("field").agg(
+        sums = signed.groupBy("field").agg(
             F.sum("sign").alias("docs"), F.sum(F.col("sign") * F.col("field_len")).alias("tokens"))
         self._write(names.join(sums, "field", "left").fillna(0), "fields", layer)
         return layer
 
     def changed_entries(self, layer: int) -> tuple[DataFrame, DataFrame]:
-        """``(added, removed)``: the entries that a layer brought, and the earlier ones that it replaced."""
+        """``(added, removed)``: the entries that a layer brought, and the earlier ones that it replaced, one row per page field."""
         stale = self._read("stale", STALE, layer).filter(F.col("layer") == layer).select("url_id")
-        return (self._read("postings", POSTINGS, layer).filter(F.col("layer") == layer).drop("layer"),
+        return (self._read("texts", TEXTS, layer).filter(F.col("layer") == layer).drop("layer"),
                 self._entries(layer - 1).join(stale, "url_id", "left_semi").drop("layer"))
 
     def postings(self) -> DataFrame:
         """``(url_id, field, term, tf, field_len)`` of all pages."""
-        return self._entries(self.last_layer()).filter(F.col("term").isNotNull()).drop("layer")
+        return (self._entries(self.last_layer()).select("url_id", "field", F.explode("terms").alias("t"), "field_len")
+                .select("url_id", "field", "t.*", "field_len"))
 
     def term_df(self) -> DataFrame:
         """``(field, term, df)``: the pages that hold each term."""
@@ -124,10 +126,13 @@ def posting_changes(index: TextIndex, layer: int, old_urls: DataFrame, new_urls:
     added, removed = index.changed_entries(layer)
 
     def named(entries: DataFrame, urls: DataFrame, old: str, new: str) -> DataFrame:
-        return (entries.filter(F.col("term").isNotNull())
-                .join(urls.select(F.col("id").alias("url_id"), "url"), "url_id")
-                .select("url", "field", "term", F.expr(old).alias("old_tf"), F.expr(new).alias("new_tf")))
-
-    both = named(removed, old_urls, "tf", "0L").unionByName(named(added, new_urls, "0L", "tf"))
+        return (entries.join(urls.select(F.col("id").alias("url_id"), "url"), "url_id")
+                .select("url", "field", "terms", F.lit(old).alias("old"), F.lit(new).alias("new")))
+
+    # Whole page fields are brought together by URL; their terms are compared where they then are.
+    both = (named(removed, old_urls, 1, 0).unionByName(named(added, new_urls, 0, 1)).repartition("url")
+            .select("url", "field", F.explode("terms").alias("t"), "old", "new")
+            .select("url", "field", "t.term", (F.col("t.tf") * F.col("old")).alias("old_tf"),
+                    (F.col("t.tf") * F.col("new")).alias("new_tf")))
     return (both.groupBy("url", "field", "term").agg(F.sum("old_tf").alias("old_tf"), F.sum("new_tf").alias("new_tf"))
             .filter("old_tf != new_tf"))
