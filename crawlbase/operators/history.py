@@ -14,14 +14,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from crawlbase.operators.batches import PAGE_TEXT, RECORD, with_page_text
 from crawlbase.operators.search import by_rank, first_with_all_terms, query_words, spaced_texts, top_k_per_query
 from crawlbase.operators.timeline import REPORT, redirect_changes, stored_event, trace_lives
 from crawlbase.schema import PURGE_THRESHOLD
 from crawlbase.session import new_output_dir
 from crawlbase.state import CrawlState
 
-PAGE_FIELDS = ["title", "description", "content", "metadata", "icon"]
-
 
 @dataclass(frozen=True)
 class History:
@@ -116,9 +115,9 @@ def trace_history(state: CrawlState, records: DataFrame, reports: DataFrame,
     writes = (lives.resolve(w.select(F.coalesce("canonical_url", "url").alias("target"), "E", "batch_pos"), "target", "url_id")
               .groupBy("url_id", "E").agg(F.min("batch_pos").alias("batch_pos")).checkpoint(eager=True))
     pages = (writes.join(_turns(writes, "url_id").withColumn("E", F.col("since")), ["url_id", "E"])
-             .join(w.select("E", "batch_pos", *PAGE_FIELDS), ["E", "batch_pos"])
-             .select("url_id", *PAGE_FIELDS, "since", "until"))
-    pages = _stored(state.pages.select("url_id", *PAGE_FIELDS), writes, "url_id").unionByName(pages)
+             .join(w.select("E", *RECORD), ["E", "batch_pos"]))
+    pages = with_page_text(pages, records).select("url_id", *PAGE_TEXT, "since", "until")
+    pages = _stored(state.pages.select("url_id", *PAGE_TEXT), writes, "url_id").unionByName(pages)
 
     return History(urls=_within_lives(urls, deaths, "id"),
                    links=_within_lives(links, deaths, "source_url_id", "destination_url_id"),

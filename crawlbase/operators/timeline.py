@@ -23,9 +23,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window, functions as F
 
 from crawlbase.functions.ids import number_new_urls
-from crawlbase.operators.batches import applied_winners
+from crawlbase.operators.batches import PAGE_TEXT, applied_winners, with_page_text
 from crawlbase.operators.purge import detach_canonical
 from crawlbase.schema import PURGE_THRESHOLD
+from crawlbase.session import new_output_dir
 from crawlbase.state import CrawlState
 
 BATCH, REPORT = 0, 1
@@ -128,7 +129,7 @@ def trace_lives(state: CrawlState, records: DataFrame, reports: DataFrame,
             .withColumn("inc", F.when(F.col("in_snap"), F.lit(0))
                         .otherwise(F.when(seen, F.lit(1)).otherwise(F.lit(0))).cast("long"))
             .drop("_first"))
-    ev = ev_w.unionByName(ev_a).checkpoint(eager=True)
+    ev = _written(ev_w.unionByName(ev_a), "events")
 
     # --- incarnations: id, fate and URL-row fields -------------------------------------
     inc_agg = ev.groupBy("url", "inc").agg(
@@ -153,11 +154,18 @@ def trace_lives(state: CrawlState, records: DataFrame, reports: DataFrame,
             .checkpoint(eager=True))
     n_new = numbered.count()
     # Each batch event of a URL maps to the incarnation current at that batch.
-    at_batch = (ev.filter("is_mention").join(incs.select("url", "inc", "id"), ["url", "inc"])
-                .select("url", "E", "id"))
+    at_batch = _written(ev.filter("is_mention").join(incs.select("url", "inc", "id"), ["url", "inc"])
+                        .select("url", "E", "id"), "mentions")
     return Lives(w, ev, incs, at_batch, start, n_new)
 
 
+def _written(rows: DataFrame, kind: str) -> DataFrame:
+    """``rows`` as a table of their own: those that many joins read take less room so than in a checkpoint."""
+    path = new_output_dir(rows.sparkSession, kind)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def redirect_changes(lives: Lives) -> DataFrame:
     """Per source and batch, the redirect that the batch leaves it: one that is set, or none (``deletes``)."""
     w = lives.winners
@@ -291,7 +299,6 @@ def replay(state: CrawlState, records: DataFrame, reports: DataFrame,
     redirects = _drop_dead(_drop_dead(redirects, dead, "source_url_id"), dead, "destination_url_id")
 
     # --- pages -------------------------------------------------------------------------
-    fields = ["title", "description", "content", "metadata", "icon"]
     # The last write of each page is found without its text, which is joined to the pages that stay.
     writes = lives.resolve(w.select(F.coalesce("canonical_url", "url").alias("target"), "E",
                                     (-F.col("batch_pos")).alias("neg_pos"), F.col("url").alias("source")),
@@ -300,10 +307,10 @@ def replay(state: CrawlState, records: DataFrame, reports: DataFrame,
         F.max(F.struct("E", "neg_pos", "source")).alias("l"), F.min("E").alias("first")).checkpoint(eager=True)
     old = state.pages.select("url_id", F.col("created_at").alias("old_created_at"))
     written = (_drop_dead(last_write, dead, "url_id").join(old, "url_id", "left")
-               .select("url_id", F.col("l.source").alias("url"), F.col("l.E").alias("E"),
-                       F.coalesce("old_created_at", F.col("first.time")).alias("created_at"))
-               .join(w.select("url", "E", *fields), ["url", "E"])
-               .select("url_id", *fields[:4], "created_at", "icon"))
+               .select("url_id", F.col("l.source").alias("url"), F.col("l.E.time").alias("submitted_at"),
+                       F.col("l.E.tie").alias("batch_id"), (-F.col("l.neg_pos")).alias("batch_pos"),
+                       F.coalesce("old_created_at", F.col("first.time")).alias("created_at")))
+    written = with_page_text(written, records).select("url_id", *PAGE_TEXT[:4], "created_at", "icon")
     gone = last_write.select("url_id").unionByName(dead.select(F.col("id").alias("url_id")))
     kept_pages = state.pages.join(gone, "url_id", "left_anti").select(state.pages.columns)
     pages = kept_pages.unionByName(written)
