@@ -26,7 +26,7 @@ from crawlbase.functions.ids import number_new_urls
 from crawlbase.operators.batches import PAGE_TEXT, applied_winners, with_page_text
 from crawlbase.operators.purge import detach_canonical
 from crawlbase.schema import PURGE_THRESHOLD
-from crawlbase.session import new_output_dir
+from crawlbase.sources.tables import written
 from crawlbase.state import CrawlState
 
 BATCH, REPORT = 0, 1
@@ -93,27 +93,27 @@ def trace_lives(state: CrawlState, records: DataFrame, reports: DataFrame,
                 .groupBy("url", "E").agg(F.max("touched").alias("touched"),
                                          F.max("fetched").alias("fetched"))
                 .withColumn("v", F.lit(None).cast("short")))
-    known = snap.select("url").unionByName(mentions.select("url")).distinct()
     rep = (reports.filter(F.col("url").isNotNull() & F.col("failed_tries").isNotNull())
            .select("url", "failed_tries", "reported_at").distinct()
-           .join(known, "url", "left_semi")
            .select("url", F.struct(F.col("reported_at").alias("time"), F.lit(REPORT).alias("kind"),
                                    F.col("failed_tries").cast("long").alias("tie")).alias("E"),
                    F.lit(False).alias("touched"), F.lit(False).alias("fetched"),
                    F.col("failed_tries").alias("v")))
+    # Written once, since both ways of following a URL read the events, some of them several times.
     in_snap = snap.select("url", F.lit(True).alias("in_snap"))
-    events = (mentions.unionByName(rep).withColumn("is_mention", F.col("v").isNull())
-              .join(in_snap, "url", "left")
-              .withColumn("in_snap", F.coalesce("in_snap", F.lit(False))))
+    doomed = rep.filter(F.col("v") >= threshold).select("url", F.lit(True).alias("doomed")).distinct()
+    events = written(
+        mentions.unionByName(rep).withColumn("is_mention", F.col("v").isNull())
+        .join(in_snap, "url", "left").join(doomed, "url", "left")
+        .withColumns({flag: F.coalesce(flag, F.lit(False)) for flag in ("in_snap", "doomed")}), "url-events")
 
     # --- presence and incarnations, per URL ------------------------------------------
     # Only URLs that some report could delete need the ordered pass; every other
     # URL has one incarnation (the stored one, or the one its first mention
     # creates) and is handled with aggregates. A hub mentioned in every batch
     # thus never reaches a window unless it is actually being purged.
-    doomed = rep.filter(F.col("v") >= threshold).select("url").distinct()
-    ev_w = events.join(doomed, "url", "left_semi")
-    ev_a = events.join(doomed, "url", "left_anti")
+    ev_w = events.filter("doomed").drop("doomed")
+    ev_a = events.filter("not doomed").drop("doomed")
 
     ev_w = _presence_scan(ev_w, threshold)
 
@@ -129,10 +129,10 @@ def trace_lives(state: CrawlState, records: DataFrame, reports: DataFrame,
             .withColumn("inc", F.when(F.col("in_snap"), F.lit(0))
                         .otherwise(F.when(seen, F.lit(1)).otherwise(F.lit(0))).cast("long"))
             .drop("_first"))
-    ev = _written(ev_w.unionByName(ev_a), "events")
+    ev = written(ev_w.unionByName(ev_a), "events")
 
     # --- incarnations: id, fate and URL-row fields -------------------------------------
-    inc_agg = ev.groupBy("url", "inc").agg(
+    inc_agg = written(ev.groupBy("url", "inc").agg(
         F.max("in_snap").alias("in_snap"),
         F.min(F.when(F.col("creates"), F.col("E"))).alias("born"),
         F.max(F.when(F.col("kills"), F.lit(True))).alias("killed"),
@@ -140,12 +140,12 @@ def trace_lives(state: CrawlState, records: DataFrame, reports: DataFrame,
                      F.struct(F.col("E"), F.when(F.col("applies"), F.col("v"))
                               .otherwise(F.lit(0).cast("short")).alias("tries")))).alias("last_set"),
         F.max(F.when(F.col("touched"), F.col("E"))).alias("last_touch"),
-        F.max(F.when(F.col("fetched"), F.col("E"))).alias("last_fetch"))
+        F.max(F.when(F.col("fetched"), F.col("E"))).alias("last_fetch")), "lives")
     start = state.resolve_next_id()
     newborn = inc_agg.filter(F.col("inc") > 0).select(
         "url", F.col("born.time").alias("first_at"), F.col("born.tie").alias("first_batch"), "inc")
-    numbered = number_new_urls(newborn.select("url", "first_at", "first_batch"), start) \
-        .join(newborn, ["url", "first_at", "first_batch"]).select("url", "inc", "id")
+    numbered = written(number_new_urls(newborn.select("url", "first_at", "first_batch"), start)
+                        .join(newborn, ["url", "first_at", "first_batch"]).select("url", "inc", "id"), "new-ids")
     snap_ids = snap.select("url", F.lit(0).alias("inc"), F.col("id").alias("snap_id"))
     incs = (inc_agg.join(numbered, ["url", "inc"], "left").join(snap_ids, ["url", "inc"], "left")
             .withColumn("id", F.coalesce("id", "snap_id"))
@@ -154,18 +154,11 @@ def trace_lives(state: CrawlState, records: DataFrame, reports: DataFrame,
             .checkpoint(eager=True))
     n_new = numbered.count()
     # Each batch event of a URL maps to the incarnation current at that batch.
-    at_batch = _written(ev.filter("is_mention").join(incs.select("url", "inc", "id"), ["url", "inc"])
+    at_batch = written(ev.filter("is_mention").join(incs.select("url", "inc", "id"), ["url", "inc"])
                         .select("url", "E", "id"), "mentions")
     return Lives(w, ev, incs, at_batch, start, n_new)
 
 
-def _written(rows: DataFrame, kind: str) -> DataFrame:
-    """``rows`` as a table of their own: those that many joins read take less room so than in a checkpoint."""
-    path = new_output_dir(rows.sparkSession, kind)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def redirect_changes(lives: Lives) -> DataFrame:
     """Per source and batch, the redirect that the batch leaves it: one that is set, or none (``deletes``)."""
     w = lives.winners
@@ -199,7 +192,7 @@ def replay(state: CrawlState, records: DataFrame, reports: DataFrame,
     """The state after applying valid batches and failure reports in time order."""
     lives = trace_lives(state, records, reports, threshold)
     snap, w, ev, incs, at_batch = state.urls, lives.winners, lives.events, lives.incs, lives.at_batch
-    dead = incs.filter(~F.col("alive")).select("id")
+    dead = written(incs.filter(~F.col("alive")).select("id"), "deleted")
 
     # Snapshot URLs with no event keep their row unchanged.
     untouched = snap.join(ev.select("url").distinct(), "url", "left_anti")
@@ -306,14 +299,14 @@ def replay(state: CrawlState, records: DataFrame, reports: DataFrame,
     last_write = writes.groupBy("url_id").agg(
         F.max(F.struct("E", "neg_pos", "source")).alias("l"), F.min("E").alias("first")).checkpoint(eager=True)
     old = state.pages.select("url_id", F.col("created_at").alias("old_created_at"))
-    written = (_drop_dead(last_write, dead, "url_id").join(old, "url_id", "left")
-               .select("url_id", F.col("l.source").alias("url"), F.col("l.E.time").alias("submitted_at"),
-                       F.col("l.E.tie").alias("batch_id"), (-F.col("l.neg_pos")).alias("batch_pos"),
-                       F.coalesce("old_created_at", F.col("first.time")).alias("created_at")))
-    written = with_page_text(written, records).select("url_id", *PAGE_TEXT[:4], "created_at", "icon")
+    latest = (_drop_dead(last_write, dead, "url_id").join(old, "url_id", "left")
+              .select("url_id", F.col("l.source").alias("url"), F.col("l.E.time").alias("submitted_at"),
+                      F.col("l.E.tie").alias("batch_id"), (-F.col("l.neg_pos")).alias("batch_pos"),
+                      F.coalesce("old_created_at", F.col("first.time")).alias("created_at")))
+    latest = with_page_text(latest, records).select("url_id", *PAGE_TEXT[:4], "created_at", "icon")
     gone = last_write.select("url_id").unionByName(dead.select(F.col("id").alias("url_id")))
     kept_pages = state.pages.join(gone, "url_id", "left_anti").select(state.pages.columns)
-    pages = kept_pages.unionByName(written)
+    pages = kept_pages.unionByName(latest)
 
     ranks = _drop_dead(state.ranks, dead, "url_id")
     return state.with_tables(urls=urls, links=links, redirects=redirects, pages=pages,
