@@ -1,12 +1,14 @@
-"""Rows that several steps read are made once, and written tables are small."""
+"""Rows that several steps read are made once, and text isn't moved to be compared with nothing."""
 
 import glob
 
 import pyarrow.parquet as pq
 
 from crawlbase.operators import timeline
+from crawlbase.schema import RECORDS
 from crawlbase.session import new_output_dir
-from crawlbase.sources.tables import read_failures, read_records, read_snapshot, write_state
+from crawlbase.sources.tables import read_failures, read_records, read_snapshot, read_table, write_state
+from crawlbase.streaming.ingest import RECORD_KEYS, VersionedState
 from tests.conftest import data_root
 
 
@@ -29,6 +31,13 @@ def test_replay_lists_the_events_of_all_urls_once(spark, monkeypatch):
     assert [kind for kind in ("url-events", "events", "lives", "new-ids") if "LogicalRDD" in written[kind]] == ["url-events"]
 
 
+def test_nothing_is_joined_with_an_empty_table(spark):
+    records = read_records(spark, f"{data_root()}/sf0.001/crawl_records.parquet")
+    store = VersionedState(spark, new_output_dir(spark, "no-stream"), lambda: None, RECORD_KEYS)
+    for empty in (read_table(spark, new_output_dir(spark, "no-table"), RECORDS), store.latest()[2], store.waiting(RECORDS)):
+        assert "Join" not in plan(records.join(empty.select("batch_id").distinct(), "batch_id", "left_anti"))
+
+
 def test_written_states_are_compressed_well(spark):
     folder = new_output_dir(spark, "compressed")
     write_state(read_snapshot(spark, f"{data_root()}/sf0.001"), folder)
