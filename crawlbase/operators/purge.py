@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from crawlbase.functions.joins import left_join_optional
 from crawlbase.schema import PURGE_THRESHOLD
-from crawlbase.session import checkpoint_root
+from crawlbase.sources.tables import written
 from crawlbase.state import CrawlState
 
 
@@ -20,11 +20,10 @@ def cascade_delete(state: CrawlState, ids: DataFrame) -> CrawlState:
     """Remove URLs ``ids`` (column ``id``) and every row that refers to them.
 
     The next unused id is settled before anything goes, so no purged id is given out again. The
-    ids are written once to the checkpoint folder, as every table is cut with them.
+    ids are written once, as every table is cut with them.
     """
     next_id = state.resolve_next_id()
-    checkpoint_root(ids.sparkSession)
-    dead = ids.select("id").filter(F.col("id").isNotNull()).distinct().checkpoint(eager=True)
+    dead = written(ids.select("id").filter(F.col("id").isNotNull()).distinct(), "deleted")
 
     def drop(df, col):
         return df.join(dead.withColumnRenamed("id", col), col, "left_anti").select(df.columns)

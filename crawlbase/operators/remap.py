@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
+from crawlbase.sources.tables import written
 from crawlbase.state import CrawlState
 
 
@@ -39,6 +40,7 @@ def remap_url_ids(state: CrawlState, mapping: DataFrame, check: bool = True) ->
 
     Two URLs never move to one id, and ids given out later start above every new one.
     """
+    mapping = written(mapping.select("old_id", "new_id"), "moved-ids")
     new_ids = mapping.agg(F.count("new_id").alias("n"), F.count_distinct("new_id").alias("kinds"),
                           F.max("new_id").alias("highest")).first()
     if new_ids["n"] > new_ids["kinds"]:
