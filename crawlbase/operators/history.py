@@ -96,7 +96,7 @@ def trace_history(state: CrawlState, records: DataFrame, reports: DataFrame,
                .withColumn("E", F.col("since")))
     links = lives.resolve(
         fetches.join(w.select("url", "E", F.explode(F.array_distinct("links")).alias("target")), ["url", "E"]),
-        "target", "destination_url_id").select(*state.links.columns, "since", "until")
+        "target", "destination_url_id", linked=True).select(*state.links.columns, "since", "until")
     links = _stored(state.links, fetched, "source_url_id").unionByName(links)
 
     pointers = lives.resolve(

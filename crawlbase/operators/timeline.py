@@ -49,7 +49,8 @@ class Lives:
 
     ``winners`` are the records that count, with their event ``E``; ``events`` has one row per URL
     and event; ``incs`` one per incarnation, with its id; ``at_batch`` the id that each URL of a
-    batch had at that batch. ``created`` ids were given out, from ``first_id`` on.
+    batch had at that batch, and whether a record names it (``touched``) or only links to it.
+    ``created`` ids were given out, from ``first_id`` on.
     """
 
     winners: DataFrame
@@ -59,10 +60,17 @@ class Lives:
     first_id: int
     created: int
 
-    def resolve(self, df: DataFrame, url_col: str, id_col: str) -> DataFrame:
-        """``df`` with the id that the URL in ``url_col`` had at the row's batch ``E``."""
-        m = self.at_batch.select(F.col("url").alias(url_col), "E", F.col("id").alias(id_col))
-        return df.join(m, [url_col, "E"])
+    def ids(self, url_col: str, id_col: str, linked: bool = False) -> DataFrame:
+        """``(url_col, E, id_col)``: the id that each URL of a batch had at that batch.
+
+        URLs that a batch only links to are most of all, and come only if ``linked``.
+        """
+        rows = self.at_batch if linked else self.at_batch.filter("touched")
+        return rows.select(F.col("url").alias(url_col), "E", F.col("id").alias(id_col))
+
+    def resolve(self, df: DataFrame, url_col: str, id_col: str, linked: bool = False) -> DataFrame:
+        """``df`` with the id that the URL in ``url_col`` had at the row's batch ``E``, as ``ids`` has them."""
+        return df.join(self.ids(url_col, id_col, linked), [url_col, "E"])
 
     def deaths(self) -> DataFrame:
         """``(id, url, death)``: the event that deleted each purged incarnation."""
@@ -155,7 +163,7 @@ def trace_lives(state: CrawlState, records: DataFrame, reports: DataFrame,
     n_new = numbered.count()
     # Each batch event of a URL maps to the incarnation current at that batch.
     at_batch = written(ev.filter("is_mention").join(incs.select("url", "inc", "id"), ["url", "inc"])
-                        .select("url", "E", "id"), "mentions")
+                        .select("url", "E", "id", "touched"), "mentions")
     return Lives(w, ev, incs, at_batch, start, n_new)
 
 
@@ -191,7 +199,7 @@ def replay(state: CrawlState, records: DataFrame, reports: DataFrame,
            threshold: int = PURGE_THRESHOLD) -> CrawlState:
     """The state after applying valid batches and failure reports in time order."""
     lives = trace_lives(state, records, reports, threshold)
-    snap, w, ev, incs, at_batch = state.urls, lives.winners, lives.events, lives.incs, lives.at_batch
+    snap, w, ev, incs = state.urls, lives.winners, lives.events, lives.incs
     dead = written(incs.filter(~F.col("alive")).select("id"), "deleted")
 
     # Snapshot URLs with no event keep their row unchanged.
@@ -202,9 +210,7 @@ def replay(state: CrawlState, records: DataFrame, reports: DataFrame,
     declared = (incs.filter(F.col("alive") & F.col("last_fetch").isNotNull())
                 .select("url", "id", F.col("last_fetch").alias("E"))
                 .join(fetch_rows.filter(F.col("canonical_url").isNotNull()), ["url", "E"]))
-    declared = (declared.join(at_batch.select(F.col("url").alias("canonical_url"), "E",
-                                              F.col("id").alias("declared_id")),
-                              ["canonical_url", "E"], "left")
+    declared = (declared.join(lives.ids("canonical_url", "declared_id"), ["canonical_url", "E"], "left")
                 .select("id", "declared_id"))
     alive = incs.filter("alive")
     rows = (alive.join(snap.select(F.col("id"), F.col("failed_tries").alias("s_tries"),
@@ -236,7 +242,7 @@ def replay(state: CrawlState, records: DataFrame, reports: DataFrame,
                   .join(w.select("url", "E", "links"), ["url", "E"]))
     new_links = lives.resolve(last_fetch.select("source_url_id", "E",
                                                 F.explode(F.array_distinct("links")).alias("target"))
-                              .filter(F.col("target").isNotNull()), "target", "destination_url_id") \
+                              .filter(F.col("target").isNotNull()), "target", "destination_url_id", linked=True) \
         .select("source_url_id", "destination_url_id")
     replaced = incs.filter("inc = 0 and last_fetch is not null").select(F.col("id").alias("source_url_id"))
     kept_links = state.links.join(replaced, "source_url_id", "left_anti").select(state.links.columns)
@@ -304,7 +310,9 @@ def replay(state: CrawlState, records: DataFrame, reports: DataFrame,
                       F.col("l.E.tie").alias("batch_id"), (-F.col("l.neg_pos")).alias("batch_pos"),
                       F.coalesce("old_created_at", F.col("first.time")).alias("created_at")))
     latest = with_page_text(latest, records).select("url_id", *PAGE_TEXT[:4], "created_at", "icon")
+    # The ids of the stored pages that go are a table, so that few ids are sent to the pages and not the pages to them.
     gone = last_write.select("url_id").unionByName(dead.select(F.col("id").alias("url_id")))
+    gone = written(state.pages.select("url_id").join(gone, "url_id", "left_semi").sortWithinPartitions("url_id"), "pages-gone")
     kept_pages = state.pages.join(gone, "url_id", "left_anti").select(state.pages.columns)
     pages = kept_pages.unionByName(latest)
 

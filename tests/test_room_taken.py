@@ -3,6 +3,7 @@
 import glob
 
 import pyarrow.parquet as pq
+import pytest
 
 from crawlbase.operators import timeline
 from crawlbase.schema import RECORDS
@@ -43,3 +44,38 @@ def test_written_states_are_compressed_well(spark):
     write_state(read_snapshot(spark, f"{data_root()}/sf0.001"), folder)
     file = glob.glob(f"{folder.removeprefix('file:')}/pages/*.parquet")[0]
     assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.fixture
+def small_broadcasts(spark):
+    """Only tables of at most 10 kB are sent to all tasks, as these test tables are small themselves."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "10000")
+    yield
+    spark.conf.set(name, before)
+
+
+def first_plan(rows):
+    """The physical plan before Spark has measured anything while it runs."""
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
+
+def replay_inputs(spark):
+    path = f"{data_root()}/sf0.001"
+    return (read_snapshot(spark, path), read_records(spark, f"{path}/crawl_records.parquet"),
+            read_failures(spark, f"{path}/failure_reports.parquet"))
+
+
+def test_replay_sends_ids_to_stored_pages_and_not_their_text(spark, small_broadcasts):
+    pages = timeline.replay(*replay_inputs(spark)).pages
+    kept = [line for line in first_plan(pages).splitlines() if "LeftAnti" in line and "url_id" in line]
+    assert kept and "BroadcastHashJoin" in kept[0]
+
+
+def test_urls_that_records_name_are_looked_up_apart_from_links(spark):
+    lives = timeline.trace_lives(*replay_inputs(spark))
+    named, linked = lives.ids("url", "id"), lives.ids("url", "id", linked=True)
+    fetched = lives.winners.select("url", "E")
+    assert named.count() < linked.count()
+    assert fetched.join(named, ["url", "E"]).count() == fetched.join(linked, ["url", "E"]).count() == fetched.count()
