@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from crawlbase.operators import timeline
+from crawlbase.operators.batches import applied_winners
 from crawlbase.schema import RECORDS
 from crawlbase.session import new_output_dir
 from crawlbase.sources.tables import read_failures, read_records, read_snapshot, read_table, write_state
@@ -73,6 +74,12 @@ def test_replay_sends_ids_to_stored_pages_and_not_their_text(spark, small_broadc
     assert kept and "BroadcastHashJoin" in kept[0]
 
 
+def test_records_are_shuffled_once_to_find_the_winners(spark):
+    winners = applied_winners(replay_inputs(spark)[1])
+    assert winners.count()
+    assert winners._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_urls_that_records_name_are_looked_up_apart_from_links(spark):
     lives = timeline.trace_lives(*replay_inputs(spark))
     named, linked = lives.ids("url", "id"), lives.ids("url", "id", linked=True)
